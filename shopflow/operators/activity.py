@@ -200,9 +200,9 @@ FROM ({PARSED_EVENTS_SQL}) p GROUP BY 1, 2, 3
 """
 MOST_ACTIVE_USERS_SQL = """
 SELECT user_id, count(*)::BIGINT AS events,
-       count_if(event_type = 'view')::BIGINT AS views,
-       count_if(event_type = 'add_to_cart')::BIGINT AS carts,
-       count_if(event_type = 'purchase')::BIGINT AS purchases
+       count(*) FILTER (WHERE event_type = 'view')::BIGINT AS views,
+       count(*) FILTER (WHERE event_type = 'add_to_cart')::BIGINT AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases
 FROM event_log WHERE user_id IS NOT NULL GROUP BY user_id
 ORDER BY events DESC, user_id ASC LIMIT 10
 """

@@ -218,10 +218,10 @@ LOCATION_DEVICE_CONVERSION_CUBE_SQL = """
 SELECT CASE grouping(location, device) WHEN 0 THEN 'location_device' WHEN 1 THEN 'location'
             WHEN 2 THEN 'device' ELSE 'all' END AS level,
        location, device,
-       count_if(event_type = 'view')::BIGINT AS view_count,
-       count_if(event_type = 'purchase')::BIGINT AS purchase_count,
-       count_if(event_type = 'purchase')::DOUBLE
-         / nullif(count_if(event_type = 'view'), 0) AS conversion_rate
+       count(*) FILTER (WHERE event_type = 'view')::BIGINT AS view_count,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchase_count,
+       count(*) FILTER (WHERE event_type = 'purchase')::DOUBLE
+         / nullif(count(*) FILTER (WHERE event_type = 'view'), 0) AS conversion_rate
 FROM event_log WHERE event_type IN ('view', 'purchase')
 GROUP BY CUBE (location, device)
 """
@@ -229,9 +229,9 @@ GROUP BY CUBE (location, device)
 
 CONVERSION_BY_HOUR_SQL = f"""
 SELECT hour(timestamp)::INTEGER AS hour,
-       count_if(event_type = 'view')::BIGINT AS view_count,
-       count_if(event_type = 'purchase')::BIGINT AS purchase_count,
-       count_if(event_type = 'purchase')::DOUBLE / nullif(count_if(event_type = 'view'), 0)
+       count(*) FILTER (WHERE event_type = 'view')::BIGINT AS view_count,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchase_count,
+       count(*) FILTER (WHERE event_type = 'purchase')::DOUBLE / nullif(count(*) FILTER (WHERE event_type = 'view'), 0)
          AS conversion_rate
 FROM ({PARSED_EVENTS_SQL}) p
 WHERE timestamp IS NOT NULL AND event_type IN ('view', 'purchase')

@@ -3,9 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shopflow.operators import activity, conversion, funnel, prepare
-from shopflow.sources.tables import read_event_log
+from pyspark.sql import functions as F
+
+from shopflow.functions.time import utc_date
+from shopflow.operators import (
+    activity,
+    conversion,
+    funnel,
+    journeys,
+    prepare,
+    quality,
+    retention,
+    revenue,
+    sessions,
+)
+from shopflow.sources.tables import read_event_log, read_revenue_snapshot
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,3 +162,94 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.user_histories(_parsed(spark, tables_dir))
+
+
+# Recent history window used when no dates are given: this many days up to
+# the latest event date in the archive.
+RECENT_DAYS = 7
+
+
+def user_histories_by_date_range(
+    spark: SparkSession, tables_dir: str, from_date: str | None = None, to_date: str | None = None
+) -> DataFrame:
+    """Histories within [from_date, to_date]; by default the last seven days
+    up to the latest event date, found by a scalar subquery."""
+    events = _parsed(spark, tables_dir)
+    if from_date is not None and to_date is not None:
+        return activity.user_histories_by_date_range(events, from_date, to_date)
+    last = events.agg(F.max(utc_date("timestamp"))).scalar()
+    day = utc_date("timestamp")
+    window = events.where(day.between(F.date_sub(last, RECENT_DAYS - 1), last))
+    return activity.user_histories(window)
+
+
+# Revenue
+def _revenue_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.parse_revenue_file(read_revenue_snapshot(spark, tables_dir))
+
+
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.daily_revenue(_parsed(spark, tables_dir))
+
+
+def daily_revenue_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.daily_revenue_by_location(_parsed(spark, tables_dir))
+
+
+def read_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _revenue_file(spark, tables_dir)
+
+
+def reconcile_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.reconcile_daily_revenue(_revenue_file(spark, tables_dir), _parsed(spark, tables_dir))
+
+
+def restate_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.restate_daily_revenue(_revenue_file(spark, tables_dir), _parsed(spark, tables_dir))
+
+
+# Sessions and returning users
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.user_sessions(_parsed(spark, tables_dir))
+
+
+def session_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_conversion_daily(_parsed(spark, tables_dir))
+
+
+def new_vs_returning_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.new_vs_returning_users_daily(_parsed(spark, tables_dir))
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.user_retention_cohorts(_parsed(spark, tables_dir))
+
+
+def repeat_purchasers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.repeat_purchasers(_parsed(spark, tables_dir))
+
+
+# Journeys
+def view_to_purchase_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.view_to_purchase_latency(_parsed(spark, tables_dir))
+
+
+def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.cart_abandonment(_parsed(spark, tables_dir))
+
+
+# Data quality
+def event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.event_quality_report(_raw(spark, tables_dir))
+
+
+def invalid_events_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_events(_raw(spark, tables_dir))
+
+
+def dedupe_events_by_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedupe_events_by_transaction(_raw(spark, tables_dir))
+
+
+def location_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.location_name_variants(_raw(spark, tables_dir))
