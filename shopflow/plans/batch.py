@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shopflow.functions.time import utc_date
 from shopflow.operators import (
     activity,
+    approx,
     conversion,
+    coview,
     funnel,
     journeys,
     prepare,
@@ -16,8 +18,15 @@ from shopflow.operators import (
     retention,
     revenue,
     sessions,
+    topics,
+)
+from shopflow.sources import messages as codec
+from shopflow.sources.tables import (
+    read_consumer_offsets,
+    read_event_log,
+    read_event_messages,
+    read_revenue_snapshot,
 )
-from shopflow.sources.tables import read_event_log, read_revenue_snapshot
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,3 +262,71 @@ def dedupe_events_by_transaction(spark: SparkSession, tables_dir: str) -> DataFr
 
 def location_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.location_name_variants(_raw(spark, tables_dir))
+
+
+# Approximate analytics
+def approx_product_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_product_reach(_raw(spark, tables_dir))
+
+
+def approx_view_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_view_count_quantiles(_raw(spark, tables_dir))
+
+
+def approx_purchase_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_purchase_latency_quantiles(_parsed(spark, tables_dir))
+
+
+def approx_top_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_viewed_products(_raw(spark, tables_dir))
+
+
+# Co-viewing
+def co_viewed_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coview.co_viewed_product_pairs(_parsed(spark, tables_dir))
+
+
+def co_view_product_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coview.co_view_product_clusters(_parsed(spark, tables_dir))
+
+
+# Topic messages
+def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codec.decode_messages(read_event_messages(spark, tables_dir))
+
+
+def decode_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _decoded(spark, tables_dir).drop("kafka_time")
+
+
+def quarantine_undecodable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codec.undecodable_messages(read_event_messages(spark, tables_dir))
+
+
+def publish_events_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The (topic, value) messages the producer would send for the archive."""
+    return codec.encode_events(_raw(spark, tables_dir))
+
+
+def consumer_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.consumer_lag_by_partition(
+        read_event_messages(spark, tables_dir), read_consumer_offsets(spark, tables_dir)
+    )
+
+
+def resume_from_committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.resume_from_committed_offsets(
+        read_event_messages(spark, tables_dir), read_consumer_offsets(spark, tables_dir)
+    )
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.late_event_report(_decoded(spark, tables_dir))
+
+
+def misrouted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.misrouted_messages(_decoded(spark, tables_dir))
+
+
+def merge_messages_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topics.merge_messages_into_archive(_raw(spark, tables_dir), _decoded(spark, tables_dir))
