@@ -148,3 +148,23 @@ SELECT 'synthetic_' || event_type || '_events' AS topic,
                 'location': location})::VARCHAR AS value
 FROM event_log WHERE event_type IN ('view', 'add_to_cart', 'purchase')
 """
+DECODED_EVENTS_SQL = f"""
+SELECT transaction_id, timestamp, user_id, event_type, product_id, device, location
+FROM ({DECODED_MESSAGES_SQL}) d
+"""
+DEDUPED_MESSAGES_SQL = f"""
+SELECT DISTINCT ON (transaction_id) * FROM ({DECODED_EVENTS_SQL}) e
+WHERE transaction_id IS NOT NULL
+"""
+DECODED_PRODUCT_COUNTS_SQL = f"""
+SELECT product_id, event_type, count(*)::BIGINT AS count FROM ({DECODED_EVENTS_SQL}) e GROUP BY 1, 2
+"""
+DECODED_DAILY_REVENUE_SQL = rf"""
+SELECT timezone('UTC', ts)::DATE AS date, 50.0::DOUBLE * count(*) AS total_revenue
+FROM (SELECT *, CASE WHEN regexp_full_match(timestamp,
+                     '\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})?')
+                     THEN try_cast(CASE WHEN regexp_matches(timestamp, '(Z|[+-]\d{{2}}:\d{{2}})$')
+                                        THEN timestamp ELSE timestamp || 'Z' END AS TIMESTAMPTZ) END AS ts
+      FROM ({DECODED_EVENTS_SQL}) e) x
+WHERE event_type = 'purchase' AND ts IS NOT NULL GROUP BY 1
+"""
