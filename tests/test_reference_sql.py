@@ -1,0 +1,127 @@
+"""Jobs at sf0.01 against their reference SQL run by DuckDB on the same tables."""
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pytest
+
+from shopflow.operators import (
+    activity,
+    approx,
+    conversion,
+    coview,
+    funnel,
+    journeys,
+    prepare,
+    quality,
+    retention,
+    revenue,
+    sessions,
+    topics,
+)
+from shopflow.plans import batch, streams
+from shopflow.sources import messages
+
+TABLES = ["event_log", "event_messages", "consumer_offsets", "revenue_snapshot"]
+
+CASES = [
+    (batch.parse_event_archive, prepare.PARSED_EVENTS_SQL),
+    (batch.clean_events, prepare.CLEAN_EVENTS_SQL),
+    (batch.dataset_profile, prepare.DATASET_PROFILE_SQL),
+    (batch.funnel_users, funnel.FUNNEL_USERS_SQL),
+    (batch.funnel_stages, funnel.FUNNEL_STAGES_SQL),
+    (batch.device_user_funnel, funnel.DEVICE_USER_FUNNEL_SQL),
+    (batch.location_user_funnel, funnel.LOCATION_USER_FUNNEL_SQL),
+    (batch.daily_funnel, funnel.DAILY_FUNNEL_SQL),
+    (batch.sequential_funnel, funnel.SEQUENTIAL_FUNNEL_SQL),
+    (batch.product_conversion, conversion.PRODUCT_CONVERSION_SQL),
+    (batch.top_converting_products, conversion.TOP_CONVERTING_PRODUCTS_SQL),
+    (batch.bottom_converting_products, conversion.BOTTOM_CONVERTING_PRODUCTS_SQL),
+    (batch.location_conversion, conversion.LOCATION_CONVERSION_SQL),
+    (batch.device_conversion, conversion.DEVICE_CONVERSION_SQL),
+    (batch.viewed_never_purchased, conversion.VIEWED_NEVER_PURCHASED_SQL),
+    (batch.carted_rarely_purchased, conversion.CARTED_RARELY_PURCHASED_SQL),
+    (batch.cart_conversion, conversion.CART_CONVERSION_SQL),
+    (batch.purchased_never_viewed, conversion.PURCHASED_NEVER_VIEWED_SQL),
+    (batch.location_device_conversion_cube, conversion.LOCATION_DEVICE_CONVERSION_CUBE_SQL),
+    (batch.conversion_by_hour, conversion.CONVERSION_BY_HOUR_SQL),
+    (batch.top_viewed_by_location, activity.TOP_VIEWED_BY_LOCATION_SQL),
+    (batch.top_purchased_products_by_location, activity.TOP_PURCHASED_PRODUCTS_BY_LOCATION_SQL),
+    (batch.purchases_by_location, activity.PURCHASES_BY_LOCATION_SQL),
+    (batch.hourly_trend, activity.HOURLY_TREND_SQL),
+    (batch.hourly_trend_by_date, activity.HOURLY_TREND_BY_DATE_SQL),
+    (batch.daily_event_counts, activity.DAILY_EVENT_COUNTS_SQL),
+    (batch.product_event_counts, activity.PRODUCT_EVENT_COUNTS_SQL),
+    (batch.product_event_counts_daily, activity.PRODUCT_EVENT_COUNTS_DAILY_SQL),
+    (batch.most_active_users, activity.MOST_ACTIVE_USERS_SQL),
+    (batch.daily_active_users, activity.DAILY_ACTIVE_USERS_SQL),
+    (batch.user_histories, activity.USER_HISTORIES_SQL),
+    (batch.daily_revenue, revenue.DAILY_REVENUE_SQL),
+    (batch.daily_revenue_by_location, revenue.DAILY_REVENUE_BY_LOCATION_SQL),
+    (batch.read_daily_revenue, revenue.READ_DAILY_REVENUE_SQL),
+    (batch.reconcile_daily_revenue, revenue.RECONCILE_DAILY_REVENUE_SQL),
+    (batch.restate_daily_revenue, revenue.RESTATE_DAILY_REVENUE_SQL),
+    (batch.user_sessions, sessions.USER_SESSIONS_SQL),
+    (batch.session_conversion_daily, sessions.SESSION_CONVERSION_DAILY_SQL),
+    (batch.new_vs_returning_users_daily, retention.NEW_VS_RETURNING_USERS_DAILY_SQL),
+    (batch.user_retention_cohorts, retention.USER_RETENTION_COHORTS_SQL),
+    (batch.repeat_purchasers, retention.REPEAT_PURCHASERS_SQL),
+    (batch.view_to_purchase_latency, journeys.VIEW_TO_PURCHASE_LATENCY_SQL),
+    (batch.cart_abandonment, journeys.CART_ABANDONMENT_SQL),
+    (batch.event_quality_report, quality.EVENT_QUALITY_REPORT_SQL),
+    (batch.invalid_events_quarantine, quality.INVALID_EVENTS_QUARANTINE_SQL),
+    (batch.dedupe_events_by_transaction, quality.DEDUPE_EVENTS_BY_TRANSACTION_SQL),
+    (batch.approx_product_reach, approx.APPROX_PRODUCT_REACH_SQL),
+    (batch.co_viewed_product_pairs, coview.CO_VIEWED_PRODUCT_PAIRS_SQL),
+    (batch.co_view_product_clusters, coview.CO_VIEW_PRODUCT_CLUSTERS_SQL),
+    (batch.decode_event_messages, messages.DECODE_EVENT_MESSAGES_SQL),
+    (batch.quarantine_undecodable_messages, messages.QUARANTINE_UNDECODABLE_MESSAGES_SQL),
+    (batch.publish_events_to_topics, messages.PUBLISH_EVENTS_TO_TOPICS_SQL),
+    (batch.consumer_lag_by_partition, topics.CONSUMER_LAG_BY_PARTITION_SQL),
+    (batch.resume_from_committed_offsets, topics.RESUME_FROM_COMMITTED_OFFSETS_SQL),
+    (batch.late_event_report, topics.LATE_EVENT_REPORT_SQL),
+    (batch.misrouted_messages, topics.MISROUTED_MESSAGES_SQL),
+    (batch.merge_messages_into_archive, topics.MERGE_MESSAGES_INTO_ARCHIVE_SQL),
+    (streams.stream_product_event_counts, activity.PRODUCT_EVENT_COUNTS_SQL),
+    (streams.stream_daily_revenue, revenue.DAILY_REVENUE_SQL),
+    (streams.stream_user_histories, activity.USER_HISTORIES_SQL),
+    (streams.stream_dedupe_messages, messages.DEDUPED_MESSAGES_SQL),
+    (streams.snapshot_product_counts, messages.DECODED_PRODUCT_COUNTS_SQL),
+    (streams.snapshot_daily_revenue, messages.DECODED_DAILY_REVENUE_SQL),
+    (streams.clickstream_ingest, messages.DECODED_EVENTS_SQL),
+    (streams.event_analysis_report, activity.TOP_VIEWED_BY_LOCATION_SQL),
+    (streams.product_conversion_report, conversion.PRODUCT_CONVERSION_SQL),
+    (streams.product_insights_report, conversion.VIEWED_NEVER_PURCHASED_SQL),
+]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    return v
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(sf001, t)}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, sf001, duck, job, sql):
+    got = sorted((_norm(tuple(r)) for r in job(spark, sf001).collect()), key=repr)
+    expected = sorted((_norm(tuple(r)) for r in duck.sql(sql).fetchall()), key=repr)
+    assert got == expected
