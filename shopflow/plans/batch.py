@@ -13,6 +13,7 @@ from shopflow.operators import (
     coview,
     funnel,
     journeys,
+    models,
     prepare,
     quality,
     retention,
@@ -330,3 +331,16 @@ def misrouted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_messages_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.merge_messages_into_archive(_raw(spark, tables_dir), _decoded(spark, tables_dir))
+
+
+# Models
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_recommendations(_raw(spark, tables_dir))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.purchase_propensity(_parsed(spark, tables_dir))
+
+
+def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.user_segments(_parsed(spark, tables_dir))
