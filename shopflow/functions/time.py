@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 # Accepted event-time text: date, 'T' or space, time, fraction of 1-6 digits, zone.
 ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -31,7 +30,10 @@ def _col(c: Column | str) -> Column:
 def parse_event_time(text: Column | str) -> Column:
     """Parse event-time text to a timestamp; null for anything not accepted."""
     t = _col(text)
-    zoned = F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the text matches ISO_EVENT_TIME it carries a zone exactly when it
+    # ends in 'Z' or has a sign six characters from the end (+hh:mm).
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_EVENT_TIME), zoned.try_cast(T.TimestampType()))
 
 

@@ -22,51 +22,56 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
 }
-# The whole text is one object: nothing but white space around the braces.
-_ONE_OBJECT = r"^\s*\{[\s\S]*\}\s*$"
+# JSON white space, allowed around the object.
+_JSON_SPACE = " \t\n\r"
 
 META_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "kafka_time")
 
 
-def _payload(value: Column) -> tuple[Column, Column, Column]:
-    """(text, is valid UTF-8, parsed struct or null) of a binary payload."""
-    text = value.cast("string")
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.from_json(text, _DECODE_SCHEMA, _STRICT_JSON)
-    return text, utf8, parsed
+def _parsed_payloads(messages: DataFrame) -> DataFrame:
+    """Messages with the payload parsed once: ``_json`` (struct or null),
+    ``_utf8`` (valid UTF-8) and ``_object`` (nothing but one object)."""
+    text = F.col("value").cast("string")
+    return messages.select(
+        "*",
+        F.from_json(text, _DECODE_SCHEMA, _STRICT_JSON).alias("_json"),
+        F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"),
+        _one_object(text).alias("_object"),
+    )
 
 
-def _with_decoding(messages: DataFrame) -> DataFrame:
-    text, utf8, parsed = _payload(F.col("value"))
-    decodable = (
-        utf8 & parsed.isNotNull() & parsed[_CORRUPT].isNull() & F.coalesce(text.rlike(_ONE_OBJECT), F.lit(False))
-    )
-    return messages.withColumn("_utf8", F.coalesce(utf8, F.lit(False))).withColumn(
-        "_event", F.when(decodable, parsed)
-    )
+def _one_object(text: Column) -> Column:
+    """Nothing but white space around the outer braces, so text after a
+    complete object (which the parser would ignore) is rejected."""
+    start = F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{")
+    end = F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
+    return F.coalesce(start & end, F.lit(False))
+
+
+def _decodable(j: Column) -> Column:
+    return F.col("_utf8") & F.col("_object") & j.isNotNull() & j[_CORRUPT].isNull()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decodable messages as events: message metadata plus the seven fields
-    as written (absent or null keys give null, other keys are ignored)."""
+    as written (absent or null keys give null, other keys are ignored).
+
+    Undecodable messages are dropped by a generator over the parsed column
+    rather than a filter, so the optimizer cannot push the test below the
+    parse and run the JSON parser twice per message."""
     meta = [c for c in META_COLUMNS if c in messages.columns]
-    return (
-        _with_decoding(messages)
-        .where(F.col("_event").isNotNull())
-        .select(*meta, *[F.col("_event")[c].alias(c) for c in EVENT_COLUMNS])
-    )
+    parsed = _parsed_payloads(messages)
+    kept = F.filter(F.array(F.col("_json")), _decodable)
+    return parsed.select(*meta, F.inline(kept)).select(*meta, *EVENT_COLUMNS)
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
     """Messages that do not decode, unchanged, with ``reason``:
     'invalid_utf8' or 'not_json_object'."""
-    return (
-        _with_decoding(messages)
-        .where(F.col("_event").isNull())
-        .select(
-            *messages.columns,
-            F.when(~F.col("_utf8"), F.lit("invalid_utf8")).otherwise(F.lit("not_json_object")).alias("reason"),
-        )
+    parsed = _parsed_payloads(messages)
+    return parsed.where(~_decodable(F.col("_json"))).select(
+        *messages.columns,
+        F.when(~F.col("_utf8"), F.lit("invalid_utf8")).otherwise(F.lit("not_json_object")).alias("reason"),
     )
 
 

@@ -47,8 +47,8 @@ def test_sessions_match_single_timeline(spark):
     rows = _random_events(3000, ["U0"] * 5 + ["U1", "U2", "U3", None], ["P1", "P2"], seed=3)
     raw = spark.createDataFrame(rows, RAW_EVENT_SCHEMA)
     parsed = prepare.parse_events(raw)
-    got = sessions.sessionize(parsed, bucket_seconds=300).groupBy("user_id", "session_index").count()
-    got = {(r.user_id, r.session_index): r["count"] for r in got.collect()}
+    got = sessions.user_sessions(parsed, bucket_seconds=300).collect()
+    got = {(r.user_id, r.session_index): r.events for r in got}
     expected = {}
     by_user = defaultdict(list)
     for r in rows:
