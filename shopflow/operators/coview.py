@@ -63,9 +63,11 @@ def co_viewed_product_pairs(
         .where(F.col("viewers") >= min_users)
         .select("product_id")
     )
-    baskets = baskets.join(popular, "product_id")
-    sizes = baskets.groupBy("user_id", "date").agg(F.count(F.lit(1)).alias("basket_size"))
-    sized = baskets.join(sizes, ["user_id", "date"])
+    kept = baskets.join(popular, "product_id")
+    sizes = kept.groupBy("user_id", "date").agg(F.count(F.lit(1)).alias("basket_size"))
+    # Written once to the checkpoint folder: both the heavy-user count and
+    # the pair enumeration read it instead of recomputing the baskets.
+    sized = kept.join(sizes, ["user_id", "date"]).checkpoint()
     light = sized.where(F.col("basket_size") <= heavy_basket).drop("basket_size")
     heavy = sized.where(F.col("basket_size") > heavy_basket).drop("basket_size")
     heavy_users = heavy.select("user_id").distinct().count()
@@ -102,32 +104,41 @@ def co_viewed_product_pairs(
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """(node, component) where component is the smallest node of each
-    connected component, by iterated minimum-label propagation.
+    connected component.
 
-    Each round is a join and an aggregation; labels are checkpointed to the
-    session's checkpoint folder every round so lineage stays short and a
-    lost executor does not replay earlier rounds."""
+    Each round takes the smallest label among a node's neighbours and then
+    jumps to the label of that label, which halves chains, so the rounds
+    grow with the logarithm of the diameter.  Labels are checkpointed to the
+    session's checkpoint folder every round, keeping lineage short so a lost
+    executor never replays earlier rounds."""
     links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = both.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label")).withColumnRenamed(
-        "a", "node"
-    ).checkpoint()
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = (
+        both.groupBy("a")
+        .agg(F.least(F.first("a"), F.min("b")).alias("label"))
+        .withColumnRenamed("a", "node")
+        .checkpoint()
+    )
     for _ in range(max_rounds):
         spread = (
             both.join(labels.withColumnRenamed("node", "b"), "b")
             .groupBy("a")
             .agg(F.min("label").alias("incoming"))
+            .withColumnRenamed("a", "node")
+        )
+        neighbour = labels.join(spread, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("incoming", "label")).alias("step")
         )
-        updated = (
-            labels.join(spread.withColumnRenamed("a", "node"), "node", "left")
-            .select("node", F.least("label", F.coalesce("incoming", "label")).alias("label"))
-            .checkpoint()
+        jumped = neighbour.join(
+            labels.select(F.col("node").alias("step"), F.col("label").alias("via")), "step", "left"
+        ).select(
+            "node",
+            F.least("step", F.coalesce("via", "step")).alias("new_label"),
+            (F.least("step", F.coalesce("via", "step")) != F.col("label")).alias("changed"),
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
+        updated = jumped.checkpoint()
+        labels = updated.select("node", F.col("new_label").alias("label"))
+        if updated.where("changed").limit(1).count() == 0:
             break
     return labels.select(F.col("node"), F.col("label").alias("component"))
 
