@@ -94,43 +94,43 @@ def approx_funnel_users(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
 def sequential_funnel(events: DataFrame) -> DataFrame:
     """Users who viewed a product, then carted that product, then bought it.
 
-    Per (user, product): the first view; the first cart at or after it; and
-    whether a purchase follows that cart.  The per-pair first times are
-    aggregates (partial before the shuffle), and each later stage is a join
-    on (user, product) against one row per pair, so no user or product is
-    ever gathered into one task.  ``events`` has a parsed timestamp."""
+    Per (user, product): the first view (an aggregate, partial before the
+    shuffle); then cart and purchase events are joined once against one row
+    per viewed pair and reduced to the first cart at or after the view and
+    the last purchase: a pair reaches stage 3 when that purchase is at or
+    after that cart.  Adaptive execution can split a hot pair's partition
+    because the other side holds a single row per pair.
+    ``events`` has a parsed timestamp."""
     usable = events.where(
         F.col("timestamp").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
     )
     pair = ["user_id", "product_id"]
-
-    def of_type(t: str) -> DataFrame:
-        return usable.where(F.col("event_type") == t).select(*pair, "timestamp")
-
-    first_view = of_type(VIEW).groupBy(*pair).agg(F.min("timestamp").alias("first_view"))
-    first_cart = (
-        of_type(CART)
+    etype = F.col("event_type")
+    first_view = (
+        usable.where(etype == VIEW).groupBy(*pair).agg(F.min("timestamp").alias("first_view"))
+    )
+    later = (
+        usable.where(etype.isin(CART, PURCHASE))
+        .select(*pair, "event_type", "timestamp")
         .join(first_view, pair)
-        .where(F.col("timestamp") >= F.col("first_view"))
         .groupBy(*pair)
-        .agg(F.min("timestamp").alias("first_cart"))
-    )
-    bought = (
-        of_type(PURCHASE)
-        .join(first_cart, pair)
-        .where(F.col("timestamp") >= F.col("first_cart"))
-        .select("user_id")
+        .agg(
+            F.min(F.when((etype == CART) & (F.col("timestamp") >= F.col("first_view")), F.col("timestamp"))).alias(
+                "first_cart"
+            ),
+            F.max(F.when(etype == PURCHASE, F.col("timestamp"))).alias("last_purchase"),
+        )
     )
-    viewers = first_view.select("user_id")
-    carters = first_cart.select("user_id")
 
     def users(stage: int, name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count_distinct("user_id").alias("users")).select(
             F.lit(stage).alias("stage"), F.lit(name).alias("event_type"), "users"
         )
 
-    return users(1, VIEW, viewers).unionByName(users(2, CART, carters)).unionByName(
-        users(3, PURCHASE, bought)
+    carters = later.where(F.col("first_cart").isNotNull())
+    buyers = carters.where(F.col("last_purchase") >= F.col("first_cart"))
+    return users(1, VIEW, first_view).unionByName(users(2, CART, carters)).unionByName(
+        users(3, PURCHASE, buyers)
     )
 
 

@@ -4,12 +4,10 @@ its reports and returns them as DataFrames."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators.activity import top_viewed_by_location
-from shopflow.operators.funnel import funnel_users
-from shopflow.operators.prepare import clean_events, dataset_profile
+from shopflow.operators.prepare import clean_events
 from shopflow.schema import CART, PURCHASE, VIEW
 from shopflow.sources.files import write_report
 
@@ -17,14 +15,34 @@ TOP_K = 10
 RARE_PURCHASES = 5
 
 
-def event_analysis_report(raw: DataFrame, revenue_file: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def event_analysis_report(
+    spark: SparkSession, raw: DataFrame, revenue_file: DataFrame, out_dir: str
+) -> dict[str, DataFrame]:
     """Clean the archive, profile it, count users per event type, find each
     location's most viewed product; export the funnel and the top products
-    as CSV and return every part, the revenue file included."""
+    as CSV and return every part, the revenue file included.
+
+    The three parts come from one scan: grouping sets count the cleaned
+    rows, the distinct (event type, user) pairs and the views per
+    (location, product) in one aggregation, which is written once."""
     clean = clean_events(raw)
-    profile = dataset_profile(clean)
-    funnel = funnel_users(clean)
-    top = top_viewed_by_location(clean, 1)
+    keys = ["event_type", "user_id", "location", "product_id"]
+    levels = clean.groupingSets([["event_type", "user_id"], ["location", "product_id"], []], *keys).agg(
+        F.grouping_id().alias("level"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("event_type") == VIEW).alias("views"),
+    )
+    levels.write.mode("overwrite").parquet(f"{out_dir}/levels")
+    stored = spark.read.parquet(f"{out_dir}/levels")
+    # grouping_id bits (event_type, user_id, location, product_id)
+    pairs, places, total = stored.where("level = 3"), stored.where("level = 12"), stored.where("level = 15")
+    profile = total.select(
+        F.col("rows").alias("record_count"), F.array(*[F.lit(c) for c in clean.columns]).alias("columns")
+    )
+    funnel = pairs.groupBy("event_type").agg(F.count(F.lit(1)).alias("unique_users"))
+    counts = places.where(F.col("views") > 0).select("location", "product_id", F.col("views").alias("count"))
+    w = Window.partitionBy("location").orderBy(F.desc("count"), F.asc_nulls_last("product_id"))
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") == 1)
     profile.write.mode("overwrite").json(f"{out_dir}/profile")
     write_report(funnel, f"{out_dir}/funnel_data")
     write_report(top, f"{out_dir}/top_products")

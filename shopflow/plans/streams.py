@@ -147,6 +147,7 @@ def export_events_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "event_analysis_report")
     parts = reports.event_analysis_report(
+        spark,
         read_event_log(spark, tables_dir), parse_revenue_file(read_revenue_snapshot(spark, tables_dir)), root
     )
     return parts["top_products"]
