@@ -1,4 +1,4 @@
-"""Jobs at sf0.01 against their reference SQL run by DuckDB on the same tables."""
+"""Jobs against their reference SQL run by DuckDB on the same tables, at\nsf0.01 and on the small tables with nulls, repeated rows and repeated keys."""
 
 import datetime as dt
 import math
@@ -111,17 +111,19 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(sf001, t)}.parquet'")
-    return con
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(folder, t)}.parquet'")
+    return folder, con
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck, job, sql):
-    got = sorted((_norm(tuple(r)) for r in job(spark, sf001).collect()), key=repr)
+def test_matches_reference_sql(spark, tables, job, sql):
+    folder, duck = tables
+    got = sorted((_norm(tuple(r)) for r in job(spark, folder).collect()), key=repr)
     expected = sorted((_norm(tuple(r)) for r in duck.sql(sql).fetchall()), key=repr)
     assert got == expected
