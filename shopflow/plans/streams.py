@@ -6,7 +6,9 @@ and returns what was written, read back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopflow.operators import quality, revenue, topics
 from shopflow.operators.activity import product_event_counts
 from shopflow.operators.prepare import parse_events
 from shopflow.operators.revenue import daily_revenue, parse_revenue_file
@@ -14,7 +16,12 @@ from shopflow.plans import reports
 from shopflow.schema import EVENT_COLUMNS
 from shopflow.sources import files
 from shopflow.sources.messages import decode_messages, undecodable_messages
-from shopflow.sources.tables import read_event_log, read_revenue_snapshot
+from shopflow.sources.tables import (
+    read_consumer_offsets,
+    read_event_log,
+    read_event_messages,
+    read_revenue_snapshot,
+)
 from shopflow.streaming import jobs
 from shopflow.streaming.sources import event_file_stream, message_file_stream
 from shopflow.workspace import run_folder
@@ -84,9 +91,9 @@ def snapshot_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "snapshot_daily_revenue")
-    revenue = daily_revenue(parse_events(decode_messages(_message_stream(spark, tables_dir))))
+    totals = daily_revenue(parse_events(decode_messages(_message_stream(spark, tables_dir))))
     jobs.run(
-        jobs.start_snapshot(revenue, jobs.overwrite_csv(f"{root}/daily_revenue", ["date"]), f"{root}/checkpoint")
+        jobs.start_snapshot(totals, jobs.overwrite_csv(f"{root}/daily_revenue", ["date"]), f"{root}/checkpoint")
     )
     return files.read_report(spark, f"{root}/daily_revenue", DAILY_REVENUE_SCHEMA)
 
@@ -161,3 +168,94 @@ def product_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def product_insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "product_insights_report")
     return reports.product_insights_report(spark, read_event_log(spark, tables_dir), root)["viewed_never_purchased"]
+
+
+# Consumers of the stored backlog
+def resume_and_archive(
+    spark: SparkSession,
+    messages: DataFrame,
+    offsets: DataFrame,
+    group: str,
+    archive_path: str,
+    quarantine_path: str,
+    offsets_path: str,
+) -> DataFrame:
+    """Process what ``group`` has not read yet: archive the decodable events,
+    quarantine the rest, and only then write the advanced offsets table to
+    ``offsets_path``.  A failure before the last write leaves the old
+    offsets in force, so the same messages are processed again.  Returns
+    the messages that were processed."""
+    pending = topics.resume_from_committed_offsets(messages, offsets, group)
+    pending = pending.checkpoint()
+    files.archive_events(decode_messages(pending).select(*EVENT_COLUMNS), archive_path)
+    undecodable_messages(pending).write.mode("append").parquet(quarantine_path)
+    topics.advance_offsets(offsets, pending, group).write.mode("overwrite").parquet(offsets_path)
+    return pending
+
+
+def resume_from_committed_offsets(spark: SparkSession, tables_dir: str, group: str = "archive-writer") -> DataFrame:
+    root = run_folder(spark, "resume_from_committed_offsets")
+    pending = resume_and_archive(
+        spark,
+        read_event_messages(spark, tables_dir),
+        read_consumer_offsets(spark, tables_dir),
+        group,
+        f"{root}/archive",
+        f"{root}/quarantine",
+        f"{root}/offsets",
+    )
+    return pending
+
+
+def merge_into_new_archive(
+    spark: SparkSession, archive: DataFrame, messages: DataFrame, out_path: str, set_aside_path: str
+) -> DataFrame:
+    """Write the archive merged with the decoded messages to ``out_path`` (a
+    new folder: the old archive is replaced only once this completes) and
+    set aside undecodable messages and those without a transaction id."""
+    decoded = decode_messages(messages)
+    rejected = undecodable_messages(messages).unionByName(
+        decoded.where("transaction_id IS NULL")
+        .join(messages, ["topic", "kafka_partition", "kafka_offset", "kafka_time"])
+        .select(*messages.columns, F.lit("no_transaction_id").alias("reason"))
+    )
+    rejected.write.mode("overwrite").parquet(set_aside_path)
+    topics.merge_messages_into_archive(archive, decoded).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def merge_messages_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "merge_messages_into_archive")
+    return merge_into_new_archive(
+        spark,
+        read_event_log(spark, tables_dir),
+        read_event_messages(spark, tables_dir),
+        f"{root}/archive",
+        f"{root}/set_aside",
+    )
+
+
+def restate_revenue_file(spark: SparkSession, revenue_file: DataFrame, events: DataFrame, out_path: str) -> DataFrame:
+    """Write the restated daily revenue as one CSV sorted by date with a
+    header to ``out_path`` (a new folder, so the old file stays until the
+    new one is complete) and read it back."""
+    restated = revenue.restate_daily_revenue(revenue_file, events)
+    files.write_report(restated, out_path, sort_by=["date"])
+    return files.read_report(spark, out_path, DAILY_REVENUE_SCHEMA)
+
+
+def restate_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "restate_daily_revenue")
+    return restate_revenue_file(
+        spark,
+        parse_revenue_file(read_revenue_snapshot(spark, tables_dir)),
+        parse_events(read_event_log(spark, tables_dir)),
+        f"{root}/daily_revenue",
+    )
+
+
+def invalid_events_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write valid and quarantined rows apart; return the quarantined rows."""
+    root = run_folder(spark, "invalid_events_quarantine")
+    quality.write_quarantine(read_event_log(spark, tables_dir), f"{root}/valid", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")

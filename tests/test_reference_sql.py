@@ -84,6 +84,10 @@ CASES = [
     (batch.late_event_report, topics.LATE_EVENT_REPORT_SQL),
     (batch.misrouted_messages, topics.MISROUTED_MESSAGES_SQL),
     (batch.merge_messages_into_archive, topics.MERGE_MESSAGES_INTO_ARCHIVE_SQL),
+    (streams.resume_from_committed_offsets, topics.RESUME_FROM_COMMITTED_OFFSETS_SQL),
+    (streams.merge_messages_into_archive, topics.MERGE_MESSAGES_INTO_ARCHIVE_SQL),
+    (streams.restate_daily_revenue, revenue.RESTATE_DAILY_REVENUE_SQL),
+    (streams.invalid_events_quarantine, quality.INVALID_EVENTS_QUARANTINE_SQL),
     (streams.stream_product_event_counts, activity.PRODUCT_EVENT_COUNTS_SQL),
     (streams.stream_daily_revenue, revenue.DAILY_REVENUE_SQL),
     (streams.stream_user_histories, activity.USER_HISTORIES_SQL),
@@ -121,7 +125,7 @@ def tables(request, data_root):
     return folder, con
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES])
 def test_matches_reference_sql(spark, tables, job, sql):
     folder, duck = tables
     got = sorted((_norm(tuple(r)) for r in job(spark, folder).collect()), key=repr)
