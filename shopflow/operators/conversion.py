@@ -12,29 +12,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.time import utc_hour
+from shopflow.functions.time import utc_date, utc_hour
 from shopflow.operators.prepare import PARSED_EVENTS_SQL
 from shopflow.schema import CART, PURCHASE, VIEW
 
 
 def conversion(
     events: DataFrame,
-    by: str,
+    by: str | list[str],
     base: str = VIEW,
     target: str = PURCHASE,
     base_name: str = "view_count",
     target_name: str = "purchase_count",
     with_rate: bool = True,
 ) -> DataFrame:
-    """Per value of ``by`` with at least one ``base`` event: base events, target
-    events (0 for the null group) and target / base as ``conversion_rate``."""
+    """Per value of ``by`` (one column or several) with at least one ``base``
+    event: base events, target events (0 for a group with a null key) and
+    target / base as ``conversion_rate``."""
     etype = F.col("event_type")
+    keys = [by] if isinstance(by, str) else list(by)
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
     out = (
         events.where(etype.isin(base, target))
-        .groupBy(by)
+        .groupBy(*keys)
         .agg(
             F.count_if(etype == base).alias(base_name),
-            F.count_if((etype == target) & F.col(by).isNotNull()).alias(target_name),
+            F.count_if((etype == target) & keyed).alias(target_name),
         )
         .where(F.col(base_name) > 0)
     )
@@ -147,6 +152,14 @@ def location_device_conversion_cube(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_device_conversion(events: DataFrame) -> DataFrame:
+    """View-to-purchase conversion per UTC date and device, the daily trend
+    of the device conversion report.  ``events`` has a parsed timestamp;
+    rows without one are left out."""
+    dated = events.where(F.col("timestamp").isNotNull()).withColumn("date", utc_date("timestamp"))
+    return conversion(dated, ["date", "device"])
+
+
 def conversion_by_hour(events: DataFrame) -> DataFrame:
     """View-to-purchase conversion per UTC hour of day, pooled over dates.
 
@@ -237,3 +250,13 @@ FROM ({PARSED_EVENTS_SQL}) p
 WHERE timestamp IS NOT NULL AND event_type IN ('view', 'purchase')
 GROUP BY 1
 """
+DAILY_DEVICE_CONVERSION_SQL = f"""
+WITH p AS (SELECT *, timestamp::DATE AS date FROM ({PARSED_EVENTS_SQL}) x WHERE timestamp IS NOT NULL)
+SELECT b.date, b.device, b.view_count, coalesce(c.purchase_count, 0)::BIGINT AS purchase_count,
+       coalesce(c.purchase_count, 0)::DOUBLE / b.view_count AS conversion_rate
+FROM (SELECT date, device, count(*)::BIGINT AS view_count FROM p WHERE event_type = 'view'
+      GROUP BY ALL) b
+LEFT JOIN (SELECT date, device, count(*)::BIGINT AS purchase_count FROM p
+           WHERE event_type = 'purchase' GROUP BY ALL) c
+  ON b.date = c.date AND b.device = c.device
+"""

@@ -125,6 +125,14 @@ def location_device_conversion_cube(spark: SparkSession, tables_dir: str) -> Dat
     return conversion.location_device_conversion_cube(_raw(spark, tables_dir))
 
 
+def daily_device_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversion.daily_device_conversion(_parsed(spark, tables_dir))
+
+
+def hourly_revenue_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.hourly_revenue_by_location(_parsed(spark, tables_dir))
+
+
 def conversion_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion.conversion_by_hour(_parsed(spark, tables_dir))
 

@@ -47,6 +47,8 @@ CASES = [
     (batch.purchased_never_viewed, conversion.PURCHASED_NEVER_VIEWED_SQL),
     (batch.location_device_conversion_cube, conversion.LOCATION_DEVICE_CONVERSION_CUBE_SQL),
     (batch.conversion_by_hour, conversion.CONVERSION_BY_HOUR_SQL),
+    (batch.daily_device_conversion, conversion.DAILY_DEVICE_CONVERSION_SQL),
+    (batch.hourly_revenue_by_location, revenue.HOURLY_REVENUE_BY_LOCATION_SQL),
     (batch.top_viewed_by_location, activity.TOP_VIEWED_BY_LOCATION_SQL),
     (batch.top_purchased_products_by_location, activity.TOP_PURCHASED_PRODUCTS_BY_LOCATION_SQL),
     (batch.purchases_by_location, activity.PURCHASES_BY_LOCATION_SQL),
