@@ -52,18 +52,22 @@ def _appended(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
 
 # Streams over the archive
 def stream_product_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running events per product and type over the archive read as a file stream."""
     return _snapshot(spark, "stream_product_event_counts", jobs.stream_product_event_counts(_event_stream(spark, tables_dir)))
 
 
 def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running daily revenue over the archive stream; late events update their day."""
     return _snapshot(spark, "stream_daily_revenue", jobs.stream_daily_revenue(_event_stream(spark, tables_dir)))
 
 
 def stream_user_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-user event lists over the archive stream."""
     return _snapshot(spark, "stream_user_histories", jobs.stream_user_histories(_event_stream(spark, tables_dir)))
 
 
 def stream_approx_funnel_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running approximate distinct users per stage, sketches kept as state."""
     return _snapshot(
         spark, "stream_approx_funnel_users", jobs.stream_approx_funnel_users(_event_stream(spark, tables_dir))
     )
@@ -71,6 +75,7 @@ def stream_approx_funnel_users(spark: SparkSession, tables_dir: str) -> DataFram
 
 # Streams over the topics
 def stream_hourly_counts_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly event-time counts from the topic stream with a one-hour watermark."""
     return _appended(
         spark,
         "stream_hourly_counts_with_watermark",
@@ -79,10 +84,12 @@ def stream_hourly_counts_with_watermark(spark: SparkSession, tables_dir: str) ->
 
 
 def stream_dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One event per transaction id from the topic stream."""
     return _appended(spark, "stream_dedupe_messages", jobs.stream_dedupe_messages(_message_stream(spark, tables_dir)))
 
 
 def snapshot_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running product counts from the topic stream, written as a CSV snapshot."""
     root = run_folder(spark, "snapshot_product_counts")
     counts = product_event_counts(decode_messages(_message_stream(spark, tables_dir)))
     jobs.run(jobs.start_snapshot(counts, jobs.overwrite_csv(f"{root}/product_counts"), f"{root}/checkpoint"))
@@ -90,6 +97,7 @@ def snapshot_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running daily revenue from the topic stream, written as a date-sorted CSV."""
     root = run_folder(spark, "snapshot_daily_revenue")
     totals = daily_revenue(parse_events(decode_messages(_message_stream(spark, tables_dir))))
     jobs.run(
@@ -132,6 +140,7 @@ def ingest(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict
 
 
 def clickstream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the topic backlog as a stream and return the archive it wrote."""
     root = run_folder(spark, "clickstream_ingest")
     jobs.run(*ingest(_message_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
     return files.read_archive(spark, f"{root}/out/archive")
@@ -139,12 +148,14 @@ def clickstream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Batch writes
 def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the archive to a JSON-lines folder split by event type and read it back."""
     root = run_folder(spark, "archive_events")
     files.archive_events(read_event_log(spark, tables_dir), f"{root}/archive")
     return files.read_archive(spark, f"{root}/archive")
 
 
 def export_events_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overwrite a raw event CSV and read it back."""
     root = run_folder(spark, "export_events_csv")
     files.export_events_csv(read_event_log(spark, tables_dir), f"{root}/events_csv")
     return files.read_events_csv(spark, f"{root}/events_csv")
@@ -152,6 +163,7 @@ def export_events_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Report pipelines
 def event_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the event analysis report; return its top products per location."""
     root = run_folder(spark, "event_analysis_report")
     parts = reports.event_analysis_report(
         spark,
@@ -161,11 +173,13 @@ def event_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the conversion report; return the per-product conversion."""
     root = run_folder(spark, "product_conversion_report")
     return reports.product_conversion_report(spark, read_event_log(spark, tables_dir), root)["product_conversion"]
 
 
 def product_insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the insights report; return the most viewed products nobody bought."""
     root = run_folder(spark, "product_insights_report")
     return reports.product_insights_report(spark, read_event_log(spark, tables_dir), root)["viewed_never_purchased"]
 
@@ -194,6 +208,7 @@ def resume_and_archive(
 
 
 def resume_from_committed_offsets(spark: SparkSession, tables_dir: str, group: str = "archive-writer") -> DataFrame:
+    """Archive what the group has not processed, commit, and return those messages."""
     root = run_folder(spark, "resume_from_committed_offsets")
     pending = resume_and_archive(
         spark,
@@ -225,6 +240,7 @@ def merge_into_new_archive(
 
 
 def merge_messages_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the archive merged with decoded messages to a new folder and read it back."""
     root = run_folder(spark, "merge_messages_into_archive")
     return merge_into_new_archive(
         spark,
@@ -245,6 +261,7 @@ def restate_revenue_file(spark: SparkSession, revenue_file: DataFrame, events: D
 
 
 def restate_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the restated revenue file to a new folder and read it back."""
     root = run_folder(spark, "restate_daily_revenue")
     return restate_revenue_file(
         spark,
