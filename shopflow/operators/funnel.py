@@ -95,20 +95,20 @@ def sequential_funnel(events: DataFrame) -> DataFrame:
     """Users who viewed a product, then carted that product, then bought it.
 
     Per (user, product): the first view (an aggregate, partial before the
-    shuffle); then cart and purchase events are joined once against one row
-    per viewed pair and reduced to the first cart at or after the view and
-    the last purchase: a pair reaches stage 3 when that purchase is at or
-    after that cart.  Adaptive execution can split a hot pair's partition
-    because the other side holds a single row per pair.
+    shuffle); cart and purchase events are joined once against one row per
+    viewed pair and reduced to the first cart at or after the view and the
+    last purchase.  Each pair's furthest stage is 1, 2 (a cart follows the
+    view) or 3 (a purchase follows that cart); a user's stage is the
+    furthest over their pairs, and one aggregation counts users at or
+    beyond each stage.  Adaptive execution can split a hot pair's partition
+    because the other join side holds one row per pair.
     ``events`` has a parsed timestamp."""
     usable = events.where(
         F.col("timestamp").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
     )
     pair = ["user_id", "product_id"]
     etype = F.col("event_type")
-    first_view = (
-        usable.where(etype == VIEW).groupBy(*pair).agg(F.min("timestamp").alias("first_view"))
-    )
+    first_view = usable.where(etype == VIEW).groupBy(*pair).agg(F.min("timestamp").alias("first_view"))
     later = (
         usable.where(etype.isin(CART, PURCHASE))
         .select(*pair, "event_type", "timestamp")
@@ -121,17 +121,24 @@ def sequential_funnel(events: DataFrame) -> DataFrame:
             F.max(F.when(etype == PURCHASE, F.col("timestamp"))).alias("last_purchase"),
         )
     )
-
-    def users(stage: int, name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count_distinct("user_id").alias("users")).select(
-            F.lit(stage).alias("stage"), F.lit(name).alias("event_type"), "users"
+    cart = F.col("first_cart").isNotNull()
+    bought = cart & (F.col("last_purchase") >= F.col("first_cart"))
+    reach = first_view.join(later, pair, "left").select(
+        "user_id", (F.lit(1) + cart.cast("int") + F.coalesce(bought, F.lit(False)).cast("int")).alias("reach")
+    )
+    per_user = reach.groupBy("user_id").agg(F.max("reach").alias("reach"))
+    totals = per_user.agg(
+        *[F.count_if(F.col("reach") >= i).alias(f"s{i}") for i in (1, 2, 3)]
+    )
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("stage"), F.lit(name).alias("event_type"), F.col(f"s{i}").alias("users"))
+                for i, name in ((1, VIEW), (2, CART), (3, PURCHASE))
+            ]
         )
-
-    carters = later.where(F.col("first_cart").isNotNull())
-    buyers = carters.where(F.col("last_purchase") >= F.col("first_cart"))
-    return users(1, VIEW, first_view).unionByName(users(2, CART, carters)).unionByName(
-        users(3, PURCHASE, buyers)
     )
+    return totals.select(rows.alias("r")).select("r.stage", "r.event_type", "r.users")
 
 
 # DuckDB reference queries.
