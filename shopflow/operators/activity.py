@@ -156,7 +156,7 @@ def user_histories_by_date_range(events: DataFrame, from_date: str, to_date: str
     )
 
 
-# DuckDB reference queries.
+# DuckDB queries stating the expected results.
 def _top_n_per_location_sql(source: str, event: str, metric: str, n: int, extra: str) -> str:
     return f"""
 SELECT location, product_id, {metric}, rank FROM (

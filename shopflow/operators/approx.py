@@ -107,7 +107,7 @@ def approx_top_viewed_products(events: DataFrame, k: int = 10, epsilon: float =
     )
 
 
-# DuckDB reference query for the sketch-based reach (exact counts are within bounds).
+# DuckDB query stating the expected reach (exact counts are within the allowed error).
 APPROX_PRODUCT_REACH_SQL = """
 SELECT product_id, count(DISTINCT user_id)::DOUBLE AS viewers FROM event_log
 WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY product_id

@@ -178,7 +178,7 @@ def conversion_by_hour(events: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference queries, written as the two counts joined together.
+# DuckDB queries stating the expected results, written as the two counts joined together.
 def _conversion_join_sql(key: str, base: str = "view", base_name: str = "view_count") -> str:
     return f"""
 SELECT b.{key}, b.{base_name}, coalesce(p.purchase_count, 0)::BIGINT AS purchase_count,

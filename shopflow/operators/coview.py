@@ -152,7 +152,7 @@ def co_view_product_clusters(events: DataFrame, min_users: int = MIN_USERS) -> D
     )
 
 
-# DuckDB reference queries: every basket expanded, components by recursion.
+# DuckDB queries stating the expected results: every basket expanded, components by recursion.
 _BASKETS_SQL = """
 SELECT DISTINCT user_id, timestamp::DATE AS date, product_id FROM ({parsed}) p
 WHERE event_type = 'view' AND user_id IS NOT NULL AND product_id IS NOT NULL

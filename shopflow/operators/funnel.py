@@ -141,7 +141,7 @@ def sequential_funnel(events: DataFrame) -> DataFrame:
     return totals.select(rows.alias("r")).select("r.stage", "r.event_type", "r.users")
 
 
-# DuckDB reference queries.
+# DuckDB queries stating the expected results.
 
 FUNNEL_USERS_SQL = f"""
 SELECT event_type, count(DISTINCT user_id)::BIGINT AS unique_users

@@ -72,7 +72,7 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference queries.
+# DuckDB queries stating the expected results.
 _USABLE_SQL = f"""
 SELECT * FROM ({PARSED_EVENTS_SQL}) p
 WHERE timestamp IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL

@@ -74,7 +74,7 @@ def repeat_purchasers(events: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference queries.
+# DuckDB queries stating the expected results.
 _ACTIVE_DAYS_SQL = f"""
 SELECT user_id, date, min(date) OVER (PARTITION BY user_id) AS first_date
 FROM (SELECT DISTINCT user_id, timestamp::DATE AS date FROM ({PARSED_EVENTS_SQL}) p

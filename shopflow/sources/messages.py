@@ -124,7 +124,7 @@ def from_kafka_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference queries.
+# DuckDB queries stating the expected results.
 DECODED_MESSAGES_SQL = """
 SELECT topic, kafka_partition, kafka_offset, kafka_time,
        j->>'transaction_id' AS transaction_id, j->>'timestamp' AS timestamp,

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL run by DuckDB on the same tables, at\nsf0.01 and on the small tables with nulls, repeated rows and repeated keys."""
+"""Jobs against SQL stating their expected results, run by DuckDB on the same tables, at\nsf0.01 and on the small tables with nulls, repeated rows and repeated keys."""
 
 import datetime as dt
 import math
@@ -128,7 +128,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES])
-def test_matches_reference_sql(spark, tables, job, sql):
+def test_matches_expected_sql(spark, tables, job, sql):
     folder, duck = tables
     got = sorted((_norm(tuple(r)) for r in job(spark, folder).collect()), key=repr)
     expected = sorted((_norm(tuple(r)) for r in duck.sql(sql).fetchall()), key=repr)
