@@ -41,14 +41,7 @@ def _parse(s):
         return None
 
 
-def test_sessions_match_single_timeline(spark):
-    # a crawler-like user with dense events plus sparse users; tiny buckets
-    # force sessions to cross many buckets
-    rows = _random_events(3000, ["U0"] * 5 + ["U1", "U2", "U3", None], ["P1", "P2"], seed=3)
-    raw = spark.createDataFrame(rows, RAW_EVENT_SCHEMA)
-    parsed = prepare.parse_events(raw)
-    got = sessions.user_sessions(parsed, bucket_seconds=300).collect()
-    got = {(r.user_id, r.session_index): r.events for r in got}
+def _sessions_brute(rows):
     expected = {}
     by_user = defaultdict(list)
     for r in rows:
@@ -63,7 +56,30 @@ def test_sessions_match_single_timeline(spark):
                 idx += 1
             expected[(user, idx)] = expected.get((user, idx), 0) + 1
             prev = t
-    assert got == expected
+    return expected
+
+
+def test_sessions_match_single_timeline(spark):
+    # a crawler-like user with dense events plus sparse users; many small
+    # pieces force sessions to cross piece boundaries
+    rows = _random_events(3000, ["U0"] * 5 + ["U1", "U2", "U3", None], ["P1", "P2"], seed=3)
+    parsed = prepare.parse_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+    for pieces in (1, 7, 40):
+        got = sessions.user_sessions(parsed, partitions=pieces).collect()
+        assert {(r.user_id, r.session_index): r.events for r in got} == _sessions_brute(rows)
+
+
+def test_sessions_with_a_burst_and_many_copies(spark):
+    # one user's events packed into one second, a third of them copies of
+    # a single event, next to ordinary users
+    rows = _random_events(600, ["U1", "U2"], ["P1"], seed=4)
+    burst = [(f"b{i}", f"2025-09-01T10:00:00.{i:06d}", "U9", "view", "P1", "mobile", "Delhi") for i in range(400)]
+    copies = [("c0", "2025-09-01T10:00:00.5", "U9", "view", "P1", "mobile", "Delhi")] * 500
+    later = [("z1", "2025-09-01T11:00:00", "U9", "purchase", "P1", "mobile", "Delhi")]
+    rows = rows + burst + copies + later
+    parsed = prepare.parse_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+    got = sessions.user_sessions(parsed, partitions=16).collect()
+    assert {(r.user_id, r.session_index): r.events for r in got} == _sessions_brute(rows)
 
 
 def _pairs_brute(rows, min_users):
