@@ -1,14 +1,15 @@
 """Products viewed together: pairs viewed by the same users on the same day,
 and the clusters those pairs link into.
 
-Baskets are the distinct products a user viewed on one UTC date.  Pairs are
-enumerated inside ordinary baskets only.  Baskets larger than
-``heavy_basket`` (crawlers, heavy users) are never expanded into pairs while
-fewer than ``min_users`` users own them: any qualifying pair then needs at
-least one ordinary co-viewer, so the ordinary pairs are the complete set of
-candidates, and heavy baskets are only probed for those candidates by
-joining on each product of the pair.  The result is exact; only when heavy
-users alone could form a pair are their baskets expanded too.
+Baskets are the distinct products a user viewed on one UTC date.  A user
+with any basket larger than ``heavy_basket`` (a crawler, a heavy user) is
+heavy.  While fewer than ``min_users`` users are heavy, any qualifying pair
+needs at least one ordinary co-viewer, so pairs are enumerated only inside
+ordinary users' baskets; these are the complete set of candidates, and the
+heavy users are probed for candidate pairs by joining on each product of
+the pair.  The two user sets are disjoint, so their counts add.  The result
+is exact; only when heavy users alone could form a pair are their baskets
+expanded too.
 """
 
 from __future__ import annotations
@@ -63,43 +64,44 @@ def co_viewed_product_pairs(
         .where(F.col("viewers") >= min_users)
         .select("product_id")
     )
-    kept = baskets.join(popular, "product_id")
-    sizes = kept.groupBy("user_id", "date").agg(F.count(F.lit(1)).alias("basket_size"))
-    # Written once to the checkpoint folder: both the heavy-user count and
-    # the pair enumeration read it instead of recomputing the baskets.
-    sized = kept.join(sizes, ["user_id", "date"]).checkpoint()
-    light = sized.where(F.col("basket_size") <= heavy_basket).drop("basket_size")
-    heavy = sized.where(F.col("basket_size") > heavy_basket).drop("basket_size")
-    heavy_users = heavy.select("user_id").distinct().count()
-
-    light_triples = _pairs_in(light).distinct()
-    if heavy_users >= min_users:
-        triples = light_triples.unionByName(_pairs_in(heavy)).distinct()
+    # Written once to the checkpoint folder: the heavy-user count and the
+    # pair enumeration both read it instead of recomputing the baskets.
+    kept = baskets.join(popular, "product_id").checkpoint()
+    heavy_users = (
+        kept.groupBy("user_id", "date")
+        .agg(F.count(F.lit(1)).alias("basket_size"))
+        .where(F.col("basket_size") > heavy_basket)
+        .select("user_id")
+        .distinct()
+    )
+    heavy_count = heavy_users.count()
+
+    def count_users(triples: DataFrame, name: str) -> DataFrame:
+        return triples.distinct().groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias(name))
+
+    if heavy_count >= min_users:
+        counts = count_users(_pairs_in(kept), "users")
     else:
-        need = max(1, min_users - heavy_users)
-        candidates = (
-            light_triples.groupBy("product_a", "product_b")
-            .agg(F.count(F.lit(1)).alias("light_users"))
-            .where(F.col("light_users") >= need)
-            .select("product_a", "product_b")
-        )
-        with_a = candidates.join(
+        # fewer than min_users heavy users: a provably tiny side to broadcast
+        heavy_ids = F.broadcast(heavy_users)
+        light = kept.join(heavy_ids, "user_id", "left_anti")
+        heavy = kept.join(heavy_ids, "user_id", "left_semi")
+        light_counts = count_users(_pairs_in(light), "light_users")
+        candidates = light_counts.where(F.col("light_users") >= max(1, min_users - heavy_count))
+        with_a = candidates.select("product_a", "product_b").join(
             heavy.select("user_id", "date", F.col("product_id").alias("product_a")), "product_a"
         )
         heavy_triples = with_a.join(
             heavy.select("user_id", "date", F.col("product_id").alias("product_b")),
             ["user_id", "date", "product_b"],
         ).select("user_id", "product_a", "product_b")
-        triples = (
-            light_triples.join(candidates, ["product_a", "product_b"])
-            .unionByName(heavy_triples)
-            .distinct()
+        heavy_counts = count_users(heavy_triples, "heavy_users")
+        counts = candidates.join(heavy_counts, ["product_a", "product_b"], "left").select(
+            "product_a",
+            "product_b",
+            (F.col("light_users") + F.coalesce("heavy_users", F.lit(0))).alias("users"),
         )
-    return (
-        triples.groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("users"))
-        .where(F.col("users") >= min_users)
-    )
+    return counts.where(F.col("users") >= min_users)
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:

@@ -123,9 +123,13 @@ def sequential_funnel(events: DataFrame) -> DataFrame:
     )
     cart = F.col("first_cart").isNotNull()
     bought = cart & (F.col("last_purchase") >= F.col("first_cart"))
-    reach = first_view.join(later, pair, "left").select(
+    later_reach = later.select(
         "user_id", (F.lit(1) + cart.cast("int") + F.coalesce(bought, F.lit(False)).cast("int")).alias("reach")
     )
+    # Referencing first_view keeps this branch's aggregate identical to the
+    # joined one, so both read a single shuffle of the views.
+    viewed = first_view.select("user_id", F.when(F.col("first_view").isNotNull(), 1).alias("reach"))
+    reach = viewed.unionByName(later_reach)
     per_user = reach.groupBy("user_id").agg(F.max("reach").alias("reach"))
     totals = per_user.agg(
         *[F.count_if(F.col("reach") >= i).alias(f"s{i}") for i in (1, 2, 3)]

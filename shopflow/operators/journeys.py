@@ -54,20 +54,29 @@ def view_to_purchase_latency(events: DataFrame) -> DataFrame:
 
 def cart_abandonment(events: DataFrame) -> DataFrame:
     """Per carted product: users who carted it and those who did not buy it at
-    or after their first cart of it.  ``events`` has a parsed timestamp."""
+    or after their first cart of it.  Carting pairs and buying pairs are
+    flagged side by side and summed per product, so the first-cart aggregate
+    is shuffled once and read by both branches.
+    ``events`` has a parsed timestamp."""
     carts = first_time(events, CART, "first_cart")
-    bought = first_after(events, PURCHASE, carts, "first_cart", "first_purchase").select(
-        *PAIR, F.lit(True).alias("bought")
+    bought = first_after(events, PURCHASE, carts, "first_cart", "first_purchase")
+    flags = carts.select(
+        "product_id",
+        F.when(F.col("first_cart").isNotNull(), 1).alias("carting"),
+        F.lit(0).alias("buying"),
+    ).unionByName(
+        bought.select("product_id", F.lit(0).alias("carting"), F.lit(1).alias("buying"))
     )
     return (
-        carts.join(bought, PAIR, "left")
-        .groupBy("product_id")
-        .agg(
-            F.count(F.lit(1)).alias("carting_users"),
-            F.count_if(F.col("bought").isNull()).alias("abandoning_users"),
-        )
-        .withColumn(
-            "abandonment_rate", (F.col("abandoning_users") / F.col("carting_users")).cast("double")
+        flags.groupBy("product_id")
+        .agg(F.sum("carting").cast("long").alias("carting_users"), F.sum("buying").cast("long").alias("buying"))
+        .select(
+            "product_id",
+            "carting_users",
+            (F.col("carting_users") - F.col("buying")).alias("abandoning_users"),
+            ((F.col("carting_users") - F.col("buying")) / F.col("carting_users")).cast("double").alias(
+                "abandonment_rate"
+            ),
         )
     )
 

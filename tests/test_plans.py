@@ -33,3 +33,19 @@ def test_hot_paths_stay_in_the_jvm(spark, sf001):
 def test_top_n_per_location_is_cut_before_the_shuffle(spark, sf001):
     plan = _plan(activity.top_viewed_by_location(prepare.clean_events(read_event_log(spark, sf001))))
     assert "WindowGroupLimit" in plan
+
+
+def _final_scans(df):
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    return final.count("FileScan parquet")
+
+
+def test_journeys_read_the_archive_twice_at_most(spark, sf001):
+    from shopflow.operators import journeys, sessions
+
+    parsed = prepare.parse_events(read_event_log(spark, sf001))
+    assert _final_scans(funnel.sequential_funnel(parsed)) <= 2
+    assert _final_scans(journeys.cart_abandonment(parsed)) <= 2
+    assert _final_scans(journeys.view_to_purchase_latency(parsed)) <= 2
+    assert _final_scans(sessions.user_sessions(parsed)) == 1
