@@ -15,6 +15,7 @@ BASE = dt.datetime(2025, 9, 1)
 
 
 def _random_events(n, users, products, seed, span_hours=72):
+    """Random events made up for the tests, with a few junk timestamps."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):
