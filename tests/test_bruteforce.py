@@ -7,8 +7,9 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pandas as pd
+import pytest
 
-from shopflow.operators import approx, coview, prepare, quality, sessions
+from shopflow.operators import approx, coview, journeys, prepare, quality, sessions
 from shopflow.schema import RAW_EVENT_SCHEMA
 
 BASE = dt.datetime(2025, 9, 1)
@@ -137,8 +138,21 @@ def test_location_variants(spark):
     assert got == expected
 
 
-def test_approximations_within_bounds(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/event_log.parquet")
+def test_location_variants_on_dirty_tables(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/odd/event_log.parquet")
+    names = [r.location for r in raw.select("location").collect() if r.location is not None]
+    counts = Counter(names)
+    groups = defaultdict(set)
+    for n in counts:
+        groups[unicodedata.normalize("NFC", n).strip().casefold()].add(n)
+    expected = {k: (sorted(v), sum(counts[x] for x in v)) for k, v in groups.items() if len(v) >= 2}
+    got = {r.normal_form: (list(r.variants), r.rows) for r in quality.location_name_variants(raw).collect()}
+    assert got == expected and got
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximations_within_bounds(spark, data_root, folder):
+    raw = spark.read.parquet(f"{data_root}/{folder}/event_log.parquet")
     views = raw.where("event_type = 'view' AND product_id IS NOT NULL").toPandas()
     counts = views.groupby("product_id").size()
     total = len(views)
@@ -154,6 +168,13 @@ def test_approximations_within_bounds(spark, sf001):
         ranks = [i + 1 for i, x in enumerate(ordered) if x == v]
         assert any(abs(r - q * n) <= 0.01 * n for r in ranks)
 
+    parsed = prepare.parse_events(raw)
+    latencies = sorted(r.seconds for r in journeys.view_to_purchase_latency(parsed).collect())
+    m = len(latencies)
+    for q, v in approx.approx_purchase_latency_quantiles(parsed).toPandas().itertuples(index=False):
+        ranks = [i + 1 for i, x in enumerate(latencies) if x == v]
+        assert any(abs(r - q * m) <= 0.01 * m for r in ranks)
+
     k = 10
     kth = sorted(counts.values, reverse=True)[k - 1]
     top = approx.approx_top_viewed_products(raw, k=k).toPandas()
