@@ -124,6 +124,18 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 _NULL_DAY = -(2**31)
 
 
+def user_daily_histories(events: DataFrame) -> DataFrame:
+    """Each user's events per UTC date, in time order then id: the bounded
+    form of a history, one row per user and day (no row for events without a
+    parseable time).  ``events`` has a parsed timestamp."""
+    element = F.struct("timestamp", "transaction_id", "event_type", "product_id")
+    return (
+        events.where(F.col("timestamp").isNotNull())
+        .groupBy("user_id", utc_date("timestamp").alias("date"))
+        .agg(F.sort_array(F.collect_list(element)).alias("events"))
+    )
+
+
 def user_histories(events: DataFrame) -> DataFrame:
     """Every event of each user, ordered by time (nulls first), then id.
 
@@ -211,6 +223,14 @@ SELECT timestamp::DATE AS date, count(DISTINCT user_id)::BIGINT AS active_users,
        count(*)::BIGINT AS events
 FROM ({PARSED_EVENTS_SQL}) p WHERE timestamp IS NOT NULL GROUP BY 1
 """
+USER_DAILY_HISTORIES_SQL = f"""
+SELECT user_id, timestamp::DATE AS date,
+       list({{'timestamp': timestamp, 'transaction_id': transaction_id,
+              'event_type': event_type, 'product_id': product_id}}
+            ORDER BY timestamp ASC NULLS FIRST, transaction_id ASC NULLS FIRST,
+                     event_type ASC NULLS FIRST, product_id ASC NULLS FIRST) AS events
+FROM ({PARSED_EVENTS_SQL}) p WHERE timestamp IS NOT NULL GROUP BY 1, 2
+"""
 USER_HISTORIES_SQL = f"""
 SELECT user_id,
        list({{'timestamp': timestamp, 'transaction_id': transaction_id,

@@ -211,6 +211,11 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.daily_active_users(_parsed(spark, tables_dir))
 
 
+def user_daily_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's events per UTC day in time order (bounded rows)."""
+    return activity.user_daily_histories(_parsed(spark, tables_dir))
+
+
 def user_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event of each user in time order."""
     return activity.user_histories(_parsed(spark, tables_dir))

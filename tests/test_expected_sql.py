@@ -60,6 +60,7 @@ CASES = [
     (batch.most_active_users, activity.MOST_ACTIVE_USERS_SQL),
     (batch.daily_active_users, activity.DAILY_ACTIVE_USERS_SQL),
     (batch.user_histories, activity.USER_HISTORIES_SQL),
+    (batch.user_daily_histories, activity.USER_DAILY_HISTORIES_SQL),
     (batch.daily_revenue, revenue.DAILY_REVENUE_SQL),
     (batch.daily_revenue_by_location, revenue.DAILY_REVENUE_BY_LOCATION_SQL),
     (batch.read_daily_revenue, revenue.READ_DAILY_REVENUE_SQL),
