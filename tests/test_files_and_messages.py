@@ -107,3 +107,21 @@ def test_daily_revenue_file(spark, scratch):
         (dt.date(2025, 8, 1), None),
         (None, 5.0),
     ]
+
+
+def test_json_lines_with_dirty_lines(spark, scratch):
+    from shopflow.operators import prepare
+
+    path = f"{scratch}/events.jsonl"
+    with open(path, "w", encoding="utf-8") as f:
+        for row in EDGE_ROWS:
+            f.write(json.dumps({k: v for k, v in zip(EVENT_COLUMNS, row) if v is not None}) + "\n")
+        # lines made up for the test: one cut short, one with an extra key
+        f.write('{"transaction_id": "t13", "timestamp": "2025-03-01T09:00:00", "user_id"\n')
+        f.write(json.dumps(dict(zip(EVENT_COLUMNS, EDGE_ROWS[0]), transaction_id="t14", referrer="x")) + "\n")
+    events = files.read_events_json(spark, path)
+    assert events.columns == list(EVENT_COLUMNS)
+    assert events.count() == 14
+    cleaned = prepare.clean_events(events)
+    assert cleaned.count() == 11
+    assert "t14" in {r.transaction_id for r in cleaned.collect()}
