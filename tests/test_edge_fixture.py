@@ -129,3 +129,17 @@ def test_dirty_lines(spark):
         ("purchase", 3),
         ("signup", 1),
     }
+
+
+def test_histories_by_date_range(spark, scratch):
+    from shopflow.plans import batch
+
+    parsed = prepare.parse_events(edge_events(spark))
+    one_day = {r.user_id: [e.transaction_id for e in r.events]
+               for r in activity.user_histories_by_date_range(parsed, "2025-03-02", "2025-03-02").collect()}
+    assert one_day == {"U0002": ["t06", "t07", "t08"], "U0003": ["t09"], "U0004": ["t10", "t11"], "U0005": ["t12"]}
+    edge_events(spark).write.parquet(f"{scratch}/event_log.parquet")
+    recent = batch.user_histories_by_date_range(spark, scratch)
+    everything = {r.user_id: r.events for r in activity.user_histories(parsed).collect()}
+    # the default window (seven days up to the latest date) covers both days
+    assert {r.user_id: r.events for r in recent.collect()} == everything
