@@ -125,3 +125,23 @@ def test_json_lines_with_dirty_lines(spark, scratch):
     cleaned = prepare.clean_events(events)
     assert cleaned.count() == 11
     assert "t14" in {r.transaction_id for r in cleaned.collect()}
+
+
+def test_kafka_source_rows_decode_like_stored_messages(spark, sf001):
+    from pyspark.sql import functions as F
+
+    stored = spark.read.parquet(f"{sf001}/event_messages.parquet")
+    # rows laid out as the Kafka source delivers them
+    as_kafka = stored.select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        "topic",
+        F.col("kafka_partition").alias("partition"),
+        F.col("kafka_offset").alias("offset"),
+        F.col("kafka_time").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    via_kafka = messages.decode_messages(messages.from_kafka_columns(as_kafka))
+    direct = messages.decode_messages(stored.select(*[f.name for f in MESSAGE_SCHEMA.fields]))
+    assert via_kafka.columns == direct.columns
+    assert via_kafka.exceptAll(direct).count() == 0 and direct.exceptAll(via_kafka).count() == 0
