@@ -1,15 +1,15 @@
 """Products viewed together: pairs viewed by the same users on the same day,
 and the clusters those pairs link into.
 
-Baskets are the distinct products a user viewed on one UTC date.  A user
-with any basket larger than ``heavy_basket`` (a crawler, a heavy user) is
-heavy.  While fewer than ``min_users`` users are heavy, any qualifying pair
-needs at least one ordinary co-viewer, so pairs are enumerated only inside
-ordinary users' baskets; these are the complete set of candidates, and the
-heavy users are probed for candidate pairs by joining on each product of
-the pair.  The two user sets are disjoint, so their counts add.  The result
-is exact; only when heavy users alone could form a pair are their baskets
-expanded too.
+Baskets are the distinct products a user viewed on one UTC date.  Users whose
+largest basket exceeds a cut-off are heavy (crawlers, heavy users); the
+cut-off is the larger of ``heavy_basket`` and the ``min_users``-th largest
+per-user basket size, so fewer than ``min_users`` users are ever heavy.  Any
+qualifying pair therefore has at least one ordinary co-viewer: pairs are
+enumerated only inside ordinary users' baskets, which are the complete set
+of candidates, and heavy users are probed for candidate pairs by joining on
+each product of the pair.  The two user sets are disjoint, so their counts
+add.  The result is exact and no heavy basket is ever expanded into pairs.
 """
 
 from __future__ import annotations
@@ -64,44 +64,47 @@ def co_viewed_product_pairs(
         .where(F.col("viewers") >= min_users)
         .select("product_id")
     )
-    # Written once to the checkpoint folder: the heavy-user count and the
-    # pair enumeration both read it instead of recomputing the baskets.
+    # Written once to the checkpoint folder: the cut-off and the pair
+    # enumeration both read it instead of recomputing the baskets.
     kept = baskets.join(popular, "product_id").checkpoint()
-    heavy_users = (
+    largest = (
         kept.groupBy("user_id", "date")
-        .agg(F.count(F.lit(1)).alias("basket_size"))
-        .where(F.col("basket_size") > heavy_basket)
-        .select("user_id")
-        .distinct()
+        .agg(F.count(F.lit(1)).alias("size"))
+        .groupBy("user_id")
+        .agg(F.max("size").alias("largest"))
     )
-    heavy_count = heavy_users.count()
+    # The min_users-th largest per-user basket (0 when fewer users exist).
+    ranked = largest.orderBy(F.desc("largest")).limit(min_users)
+    mth = ranked.agg(F.when(F.count(F.lit(1)) == min_users, F.min("largest")).otherwise(0)).scalar()
+    cutoff = F.greatest(F.lit(heavy_basket), mth)
+    # fewer than min_users rows by construction: safe to broadcast
+    heavy_ids = F.broadcast(largest.where(F.col("largest") > cutoff).select("user_id"))
+    heavy_count = heavy_ids.agg(F.count(F.lit(1))).scalar()
 
     def count_users(triples: DataFrame, name: str) -> DataFrame:
         return triples.distinct().groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias(name))
 
-    if heavy_count >= min_users:
-        counts = count_users(_pairs_in(kept), "users")
-    else:
-        # fewer than min_users heavy users: a provably tiny side to broadcast
-        heavy_ids = F.broadcast(heavy_users)
-        light = kept.join(heavy_ids, "user_id", "left_anti")
-        heavy = kept.join(heavy_ids, "user_id", "left_semi")
-        light_counts = count_users(_pairs_in(light), "light_users")
-        candidates = light_counts.where(F.col("light_users") >= max(1, min_users - heavy_count))
-        with_a = candidates.select("product_a", "product_b").join(
-            heavy.select("user_id", "date", F.col("product_id").alias("product_a")), "product_a"
-        )
-        heavy_triples = with_a.join(
-            heavy.select("user_id", "date", F.col("product_id").alias("product_b")),
-            ["user_id", "date", "product_b"],
-        ).select("user_id", "product_a", "product_b")
-        heavy_counts = count_users(heavy_triples, "heavy_users")
-        counts = candidates.join(heavy_counts, ["product_a", "product_b"], "left").select(
+    light = kept.join(heavy_ids, "user_id", "left_anti")
+    heavy = kept.join(heavy_ids, "user_id", "left_semi")
+    light_counts = count_users(_pairs_in(light), "light_users")
+    candidates = light_counts.where(F.col("light_users") >= F.greatest(F.lit(1), F.lit(min_users) - heavy_count))
+    with_a = candidates.select("product_a", "product_b").join(
+        heavy.select("user_id", "date", F.col("product_id").alias("product_a")), "product_a"
+    )
+    heavy_triples = with_a.join(
+        heavy.select("user_id", "date", F.col("product_id").alias("product_b")),
+        ["user_id", "date", "product_b"],
+    ).select("user_id", "product_a", "product_b")
+    heavy_counts = count_users(heavy_triples, "heavy_users")
+    return (
+        candidates.join(heavy_counts, ["product_a", "product_b"], "left")
+        .select(
             "product_a",
             "product_b",
             (F.col("light_users") + F.coalesce("heavy_users", F.lit(0))).alias("users"),
         )
-    return counts.where(F.col("users") >= min_users)
+        .where(F.col("users") >= min_users)
+    )
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:

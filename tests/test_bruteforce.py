@@ -97,11 +97,12 @@ def _pairs_brute(rows, min_users):
     return {k: len(v) for k, v in users.items() if len(v) >= min_users}
 
 
-def test_co_viewed_pairs_light_and_heavy_paths(spark):
+@pytest.mark.parametrize("crawlers", [2, 5])
+def test_co_viewed_pairs_light_and_heavy_paths(spark, crawlers):
     products = [f"P{i:02d}" for i in range(40)]
     rows = _random_events(4000, [f"U{i}" for i in range(30)], products, seed=5)
-    # two crawlers viewing every product every day
-    for c in ("C1", "C2"):
+    # crawlers viewing every product every day, fewer or more than min_users
+    for c in [f"C{i}" for i in range(crawlers)]:
         for day in range(3):
             for j, p in enumerate(products):
                 ts = (BASE + dt.timedelta(days=day, minutes=j)).isoformat()
