@@ -281,6 +281,11 @@ def session_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_conversion_daily(_parsed(spark, tables_dir))
 
 
+def session_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per UTC day and how many reached each stage."""
+    return sessions.session_funnel_daily(_parsed(spark, tables_dir))
+
+
 def new_vs_returning_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New and returning active users per UTC day."""
     return retention.new_vs_returning_users_daily(_parsed(spark, tables_dir))

@@ -68,6 +68,7 @@ CASES = [
     (batch.restate_daily_revenue, revenue.RESTATE_DAILY_REVENUE_SQL),
     (batch.user_sessions, sessions.USER_SESSIONS_SQL),
     (batch.session_conversion_daily, sessions.SESSION_CONVERSION_DAILY_SQL),
+    (batch.session_funnel_daily, sessions.SESSION_FUNNEL_DAILY_SQL),
     (batch.new_vs_returning_users_daily, retention.NEW_VS_RETURNING_USERS_DAILY_SQL),
     (batch.user_retention_cohorts, retention.USER_RETENTION_COHORTS_SQL),
     (batch.repeat_purchasers, retention.REPEAT_PURCHASERS_SQL),
