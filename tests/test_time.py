@@ -6,6 +6,8 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from shopflow.functions.time import ISO_EVENT_TIME, parse_event_time, utc_date, utc_hour
 
 
@@ -25,7 +27,7 @@ def expected(text):
         value = dt.datetime.fromisoformat(s)
     except ValueError:
         return None
-    return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return (value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 
 
 samples = st.one_of(
@@ -33,7 +35,8 @@ samples = st.one_of(
     st.text(max_size=30),
     st.builds(
         lambda y, mo, d, sep, h, mi, se, frac, zone: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{se:02d}{frac}{zone}",
-        st.integers(1, 9999),
+        # years whose UTC instant Python can hold after any offset
+        st.integers(1000, 9999),
         st.integers(0, 13),
         st.integers(0, 32),
         st.sampled_from(["T", " ", "t", "  "]),
@@ -50,7 +53,7 @@ samples = st.one_of(
 @given(st.lists(samples, min_size=1, max_size=120))
 def test_parse_matches_format(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(parse_event_time("t")).collect()]
+    got = [r[0] for r in df.select(F.unix_micros(parse_event_time("t"))).collect()]
     assert got == [expected(t) for t in texts]
 
 
