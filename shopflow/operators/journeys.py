@@ -81,6 +81,29 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
+def cross_device_purchases(events: DataFrame) -> DataFrame:
+    """Per (user, product) bought on a device the user never viewed it on:
+    the sorted device lists of its views and of its purchases.  Device sets
+    per pair are small, so they are collected after partial aggregation."""
+    etype = F.col("event_type")
+    pairs = (
+        events.where(
+            etype.isin(VIEW, PURCHASE)
+            & F.col("user_id").isNotNull()
+            & F.col("product_id").isNotNull()
+            & F.col("device").isNotNull()
+        )
+        .groupBy(*PAIR)
+        .agg(
+            F.array_sort(F.collect_set(F.when(etype == VIEW, F.col("device")))).alias("view_devices"),
+            F.array_sort(F.collect_set(F.when(etype == PURCHASE, F.col("device")))).alias("purchase_devices"),
+        )
+    )
+    return pairs.where(
+        (F.size("view_devices") > 0) & (F.size(F.array_except("purchase_devices", "view_devices")) > 0)
+    )
+
+
 # DuckDB queries stating the expected results.
 _USABLE_SQL = f"""
 SELECT * FROM ({PARSED_EVENTS_SQL}) p
@@ -108,3 +131,15 @@ SELECT product_id, count(*)::BIGINT AS carting_users,
        count(*) FILTER (WHERE NOT bought)::DOUBLE / count(*) AS abandonment_rate
 FROM f GROUP BY product_id
 """
+CROSS_DEVICE_PURCHASES_SQL = """
+SELECT user_id, product_id,
+       list_sort(list(DISTINCT device) FILTER (WHERE event_type = 'view')) AS view_devices,
+       list_sort(list(DISTINCT device) FILTER (WHERE event_type = 'purchase')) AS purchase_devices
+FROM event_log
+WHERE event_type IN ('view', 'purchase') AND user_id IS NOT NULL AND product_id IS NOT NULL
+  AND device IS NOT NULL
+GROUP BY user_id, product_id
+HAVING count(*) FILTER (WHERE event_type = 'view') > 0
+   AND len(list_filter(list(DISTINCT device) FILTER (WHERE event_type = 'purchase'),
+                       lambda d: NOT list_contains(list(DISTINCT device) FILTER (WHERE event_type = 'view'), d))) > 0
+"""

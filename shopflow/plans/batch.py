@@ -307,6 +307,11 @@ def view_to_purchase_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.view_to_purchase_latency(_parsed(spark, tables_dir))
 
 
+def cross_device_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products a user bought on a device they never viewed them on."""
+    return journeys.cross_device_purchases(_raw(spark, tables_dir))
+
+
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per carted product, users who did not buy it after carting."""
     return journeys.cart_abandonment(_parsed(spark, tables_dir))

@@ -74,6 +74,7 @@ CASES = [
     (batch.repeat_purchasers, retention.REPEAT_PURCHASERS_SQL),
     (batch.view_to_purchase_latency, journeys.VIEW_TO_PURCHASE_LATENCY_SQL),
     (batch.cart_abandonment, journeys.CART_ABANDONMENT_SQL),
+    (batch.cross_device_purchases, journeys.CROSS_DEVICE_PURCHASES_SQL),
     (batch.event_quality_report, quality.EVENT_QUALITY_REPORT_SQL),
     (batch.invalid_events_quarantine, quality.INVALID_EVENTS_QUARANTINE_SQL),
     (batch.dedupe_events_by_transaction, quality.DEDUPE_EVENTS_BY_TRANSACTION_SQL),
