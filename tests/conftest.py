@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -18,6 +19,13 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Python workers import the package from this archive, whatever folder
+    # the tests were started from.
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="shopflow-pkg-"), "shopflow"), "zip", repo, "shopflow"
+    )
+    session.sparkContext.addPyFile(archive)
     yield session
     session.stop()
 
