@@ -54,3 +54,16 @@ def test_restate_is_idempotent_and_sorted(spark, sf001, scratch):
     dates = [r.date for r in once.collect()]
     assert dates == sorted(dates)
     assert spark.read.text(f"{scratch}/r1").first()[0] == "date,total_revenue"
+
+
+def test_quarantine_splits_every_row(spark, data_root, scratch):
+    from shopflow.operators import quality
+
+    raw = read_event_log(spark, f"{data_root}/odd")
+    quality.write_quarantine(raw, f"{scratch}/valid", f"{scratch}/quarantine")
+    valid = spark.read.parquet(f"{scratch}/valid")
+    held = spark.read.parquet(f"{scratch}/quarantine")
+    assert valid.count() + held.count() == raw.count()
+    assert held.where("size(reasons) = 0").count() == 0
+    assert quality.invalid_events(valid).count() == 0
+    assert valid.columns == raw.columns
