@@ -107,8 +107,8 @@ def approx_top_viewed_products(events: DataFrame, k: int = 10, epsilon: float =
     )
 
 
-# DuckDB query stating the expected reach (exact counts are within the allowed error).
-APPROX_PRODUCT_REACH_SQL = """
+# DuckDB: exact distinct viewers per product, the quantity the sketches estimate.
+PRODUCT_VIEWERS_SQL = """
 SELECT product_id, count(DISTINCT user_id)::DOUBLE AS viewers FROM event_log
 WHERE event_type = 'view' AND product_id IS NOT NULL GROUP BY product_id
 """

@@ -180,7 +180,8 @@ FROM ({PARSED_EVENTS_SQL}) p
 WHERE timestamp IS NOT NULL AND event_type IN ('view', 'add_to_cart', 'purchase')
 GROUP BY 1, 2
 """
-APPROX_FUNNEL_USERS_SQL = """
+# Exact distinct users per stage, the quantity the sketches estimate.
+STAGE_DISTINCT_USERS_SQL = """
 SELECT event_type, count(DISTINCT user_id)::DOUBLE AS unique_users
 FROM event_log WHERE event_type IN ('view', 'add_to_cart', 'purchase') GROUP BY event_type
 """

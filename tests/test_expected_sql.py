@@ -78,7 +78,6 @@ CASES = [
     (batch.event_quality_report, quality.EVENT_QUALITY_REPORT_SQL),
     (batch.invalid_events_quarantine, quality.INVALID_EVENTS_QUARANTINE_SQL),
     (batch.dedupe_events_by_transaction, quality.DEDUPE_EVENTS_BY_TRANSACTION_SQL),
-    (batch.approx_product_reach, approx.APPROX_PRODUCT_REACH_SQL),
     (batch.co_viewed_product_pairs, coview.CO_VIEWED_PRODUCT_PAIRS_SQL),
     (batch.co_view_product_clusters, coview.CO_VIEW_PRODUCT_CLUSTERS_SQL),
     (batch.decode_event_messages, messages.DECODE_EVENT_MESSAGES_SQL),
@@ -136,3 +135,20 @@ def test_matches_expected_sql(spark, tables, job, sql):
     got = sorted((_norm(tuple(r)) for r in job(spark, folder).collect()), key=repr)
     expected = sorted((_norm(tuple(r)) for r in duck.sql(sql).fetchall()), key=repr)
     assert got == expected
+
+
+APPROXIMATE = [
+    (batch.approx_funnel_users, funnel.STAGE_DISTINCT_USERS_SQL),
+    (streams.stream_approx_funnel_users, funnel.STAGE_DISTINCT_USERS_SQL),
+    (batch.approx_product_reach, approx.PRODUCT_VIEWERS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", APPROXIMATE, ids=[f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in APPROXIMATE])
+def test_sketches_within_five_percent(spark, tables, job, sql):
+    folder, duck = tables
+    got = {r[0]: r[1] for r in job(spark, folder).collect()}
+    exact = {r[0]: r[1] for r in duck.sql(sql).fetchall()}
+    assert set(got) == set(exact)
+    for key, value in exact.items():
+        assert abs(got[key] - value) <= 0.05 * value
