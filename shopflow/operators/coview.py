@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import utc_date
+from shopflow.operators.graph import connected_components
 from shopflow.operators.prepare import PARSED_EVENTS_SQL
 from shopflow.schema import VIEW
 
@@ -107,47 +108,6 @@ def co_viewed_product_pairs(
     )
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node of each
-    connected component.
-
-    Each round takes the smallest label among a node's neighbours and then
-    jumps to the label of that label, which halves chains, so the rounds
-    grow with the logarithm of the diameter.  Labels are checkpointed to the
-    session's checkpoint folder every round, keeping lineage short so a lost
-    executor never replays earlier rounds."""
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = (
-        both.groupBy("a")
-        .agg(F.least(F.first("a"), F.min("b")).alias("label"))
-        .withColumnRenamed("a", "node")
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        spread = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("incoming"))
-            .withColumnRenamed("a", "node")
-        )
-        neighbour = labels.join(spread, "node", "left").select(
-            "node", "label", F.least("label", F.coalesce("incoming", "label")).alias("step")
-        )
-        jumped = neighbour.join(
-            labels.select(F.col("node").alias("step"), F.col("label").alias("via")), "step", "left"
-        ).select(
-            "node",
-            F.least("step", F.coalesce("via", "step")).alias("new_label"),
-            (F.least("step", F.coalesce("via", "step")) != F.col("label")).alias("changed"),
-        )
-        updated = jumped.checkpoint()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if updated.where("changed").limit(1).count() == 0:
-            break
-    return labels.select(F.col("node"), F.col("label").alias("component"))
-
-
 def co_view_product_clusters(events: DataFrame, min_users: int = MIN_USERS) -> DataFrame:
     """Products linked by frequent co-viewing, grouped into connected
     clusters named by their smallest product id."""

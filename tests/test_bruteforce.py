@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.operators import approx, coview, journeys, prepare, quality, sessions
+from shopflow.operators.graph import connected_components
 from shopflow.schema import RAW_EVENT_SCHEMA
 
 BASE = dt.datetime(2025, 9, 1)
@@ -119,10 +121,22 @@ def test_clusters_are_components(spark):
     edges = spark.createDataFrame(
         [("b", "c"), ("c", "d"), ("x", "y"), ("a", "b"), ("y", "z")], "src string, dst string"
     )
-    got = {r.node: r.component for r in coview.connected_components(edges).collect()}
+    got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x", "z": "x"}
 
 
+def test_long_chain_is_one_component(spark):
+    # Ids rise away from one end, so the smallest id has the whole chain to travel.
+    edges = spark.range(399).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    other = spark.createDataFrame([(1000, 1000), (1001, 1002), (None, 7)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(edges.unionByName(other)).collect()}
+    assert got == {n: 0 for n in range(400)} | {1000: 1000, 1001: 1001, 1002: 1001}
+
+
+def test_no_edges_have_no_components(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).collect() == []
+
+
 def test_location_variants(spark):
     # spellings made up for the test, including a decomposed accent
     names = ["Kraków", "Kraków", " kraków", "KRAKÓW", "Lisbon", "lisbon ", "Porto", None, "İzmir", "i̇zmir"]
