@@ -28,7 +28,8 @@ def normalised(text: Column) -> Column:
 def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows whose values of ``keys`` occur more than once."""
     repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    return rows.join(repeated, keys, "left_semi")
+    repeated = stored(repeated, "exact-duplicates")
+    return rows.join(F.broadcast(repeated) if few(repeated) else repeated, keys, "left_semi")
 
 
 def duplicate_groups(docs: DataFrame, prefix: int = PREFIX) -> DataFrame:
