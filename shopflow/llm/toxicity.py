@@ -40,8 +40,8 @@ EXTRA_WORDS = 20
 # One in so many labelled documents fits the curve; the others train the models.
 CALIBRATION_PART = 5
 SEED = 42  # of Spark's xxhash64
-# Each Python worker remembers the evidence of so many words.
-KEPT_WORDS = 500_000
+# Each Python worker remembers what it has computed for so many words and beginnings.
+KEPT_WORDS = 400_000
 _END = "$"
 # ASCII characters that are no letters separate words.
 _LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
@@ -99,22 +99,37 @@ class ToxicityModel:
         def smoothed(n: float, kinds: float, total: float, below: float) -> float:
             return (max(n - DISCOUNT, 0.0) + DISCOUNT * kinds * below) / total
 
+        # What each beginning adds to the ratio, as most words share theirs with others.
+        steps: dict[str, float | None] = {}
+
+        def step(start: str) -> float | None:
+            """What the last character of ``start`` adds, or None if a class has never
+            continued what stands before it, so that the two can't be compared."""
+            before, after = cell(start[:-1]), cell(start)
+            total, toxic_total = t["ordinary_all"][before], t["toxic_all"][before]
+            if not (total and toxic_total):
+                return None
+            n, toxic_n = t["ordinary"][after], t["toxic"][after]
+            kinds, toxic_kinds = t["ordinary_kinds"][before], t["toxic_kinds"][before]
+            pair = start[-2:]
+            lowest = (t["pairs"][cell(pair)] + 0.01) / (t["pairs_all"][cell(pair[:-1])] + 1)
+            both = smoothed(n + toxic_n, max(kinds, toxic_kinds), total + toxic_total, lowest)
+            toxic = smoothed(toxic_n, toxic_kinds, toxic_total, both)
+            return math.log(toxic / smoothed(n, kinds, total, both))
+
         def ratio(word: str) -> float:
             spelled, result = _spelled(word), 0.0
-            before = cell("")
             for k in range(1, len(spelled) + 1):
-                after = cell(spelled[:k])
-                total, toxic_total = t["ordinary_all"][before], t["toxic_all"][before]
-                if not (total and toxic_total):
-                    break  # one class has never seen this beginning, so the two can't be compared
-                n, toxic_n = t["ordinary"][after], t["toxic"][after]
-                kinds, toxic_kinds = t["ordinary_kinds"][before], t["toxic_kinds"][before]
-                pair = spelled[max(0, k - 2) : k]
-                lowest = (t["pairs"][cell(pair)] + 0.01) / (t["pairs_all"][cell(pair[:-1])] + 1)
-                both = smoothed(n + toxic_n, max(kinds, toxic_kinds), total + toxic_total, lowest)
-                result += math.log(smoothed(toxic_n, toxic_kinds, toxic_total, both))
-                result -= math.log(smoothed(n, kinds, total, both))
-                before = after
+                start = spelled[:k]
+                if start in steps:
+                    found = steps[start]
+                else:
+                    found = step(start)
+                    if len(steps) < KEPT_WORDS:
+                        steps[start] = found
+                if found is None:
+                    break
+                result += found
             return result
 
         return ratio
