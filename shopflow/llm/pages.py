@@ -5,8 +5,8 @@ those inside navigation, forms, asides and the like are furniture, and so are bl
 made mostly of links or, outside a marked article, long ones with hardly any stop
 words; long blocks with many stop words and what a marked article holds are text.
 The second pass gives every block still undecided, short ones mostly, the label of
-the nearest decided block; if one of each kind is equally near, a block that has stop
-words is text.
+the nearest decided block; between text and furniture, equally near, it is text, as
+headings and last lines are.
 """
 
 from __future__ import annotations
@@ -168,11 +168,8 @@ def main_text(html: str) -> str:
     lines, following = [], (far, True)
     for block, label, previous in zip(reversed(page), reversed(labels), reversed(before), strict=True):
         following = (0, label) if label is not None else (following[0] + 1, following[1])
-        if previous[0] == following[0] and previous[1] != following[1]:
-            keep = any(w in STOP_WORDS for w in block.text.lower().split())
-        else:
-            keep = min(previous, following)[1]
-        if keep:
+        nearer = min(previous[0], following[0])
+        if (nearer, True) in (previous, following):
             lines.append(block.text)
     return "\n".join(reversed(lines))
 

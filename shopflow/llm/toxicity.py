@@ -180,7 +180,8 @@ def _scorer(model: ToxicityModel) -> Scorer:
 
 def _curve(evidence: float, slope: float, offset: float) -> float:
     """The score of some evidence, whose magnitude counts rather than its amount."""
-    return 1 / (1 + math.exp(min(700.0, -(slope * math.log(evidence + 0.01) + offset))))
+    logit = slope * math.log(evidence + 0.01) + offset
+    return 1 / (1 + math.exp(-logit)) if logit > -700 else 0.0
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
