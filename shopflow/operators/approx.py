@@ -30,7 +30,7 @@ def approx_product_reach(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return (
         _views(events)
         .groupBy("product_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("viewers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k)).cast("double").alias("viewers"))
     )
 
 
@@ -62,11 +62,10 @@ def approx_purchase_latency_quantiles(
 
 def _reduce_counters(counts: pd.Series, capacity: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (capacity+1)-th largest count from
-    all counters and keep the positive ones (at most ``capacity``)."""
+    the ``capacity`` largest, of which some may become zero."""
     ordered = counts.sort_values(ascending=False, kind="stable")
     cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
+    return ordered.iloc[:capacity] - cut
 
 
 def _heavy_hitter_summary(capacity: int):

@@ -87,7 +87,7 @@ def approx_funnel_users(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return (
         events.where(F.col("event_type").isin(*STAGES))
         .groupBy("event_type")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("unique_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k)).cast("double").alias("unique_users"))
     )
 
 

@@ -21,6 +21,7 @@ from shopflow.sources.tables import (
     read_event_log,
     read_event_messages,
     read_revenue_snapshot,
+    table_path,
 )
 from shopflow.streaming import jobs
 from shopflow.streaming.sources import event_file_stream, message_file_stream
@@ -30,12 +31,19 @@ PRODUCT_COUNTS_SCHEMA = "product_id string, event_type string, count bigint"
 DAILY_REVENUE_SCHEMA = "date date, total_revenue double"
 
 
+def _table_glob(tables_dir: str, name: str) -> str:
+    """A pattern that only the table matches: a file stream opens a folder or a
+    pattern, and a table may be one file or a folder of files."""
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_file_stream(spark, tables_dir, path_glob="event_log.parquet")
+    return event_file_stream(spark, _table_glob(tables_dir, "event_log"))
 
 
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return message_file_stream(spark, tables_dir, path_glob="event_messages.parquet")
+    return message_file_stream(spark, _table_glob(tables_dir, "event_messages"))
 
 
 def _snapshot(spark: SparkSession, job: str, aggregate: DataFrame) -> DataFrame:

@@ -107,7 +107,6 @@ def read_topic_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
         .load()
     )
     return from_kafka_columns(raw)
