@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# So many texts of a batch are taken out of Arrow at once.
+_TEXTS = 200
+
 # Takes the UTF-8 bytes of some texts (null: empty), returns one tuple of field values for each.
 Scorer = Callable[[list[bytes]], list[tuple]]
 
@@ -27,7 +30,8 @@ def from_text(text: Column, fields: str, prepare: Callable[[], Scorer]) -> Colum
         arrow = to_arrow_type(kind)
         score = prepare()
         for texts in batches:
-            rows = score(texts.cast(pa.binary()).to_pylist())
+            raw = texts.cast(pa.binary())
+            rows = [row for at in range(0, len(raw), _TEXTS) for row in score(raw.slice(at, _TEXTS).to_pylist())]
             values = zip(*rows, strict=True) if rows else ([] for _ in arrow)
             yield pa.StructArray.from_arrays(
                 [pa.array(column, field.type) for column, field in zip(values, arrow, strict=True)],

@@ -20,7 +20,7 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # A worker keeps the ids of so many pieces; rarer ones are encoded each time.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 150_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
