@@ -13,7 +13,6 @@ from shopflow.operators.activity import product_event_counts
 from shopflow.operators.prepare import parse_events
 from shopflow.operators.revenue import daily_revenue, parse_revenue_file
 from shopflow.plans import reports
-from shopflow.schema import EVENT_COLUMNS
 from shopflow.sources import files
 from shopflow.sources.messages import decode_messages, undecodable_messages
 from shopflow.sources.tables import (
@@ -122,11 +121,11 @@ def ingest(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict
     events = decode_messages(messages)
     return [
         jobs.start_append(
-            events.select(*EVENT_COLUMNS),
+            files.by_type(events),
             f"{out_dir}/archive",
             f"{checkpoint_dir}/archive",
             file_format="json",
-            partition_by=["event_type"],
+            partition_by=[files.ARCHIVE_FOLDER],
             trigger=trigger,
         ),
         jobs.start_append(
@@ -204,13 +203,16 @@ def resume_and_archive(
 ) -> DataFrame:
     """Process what ``group`` has not read yet: archive the decodable events,
     quarantine the rest, and only then write the advanced offsets table to
-    ``offsets_path``.  A failure before the last write leaves the old
-    offsets in force, so the same messages are processed again.  Returns
-    the messages that were processed."""
+    ``offsets_path``.  Both outputs go to a folder named by the offsets they
+    start from.  A failure before the last write leaves the old offsets in
+    force; the next run then writes the same folder anew, and each message is
+    archived once.  Returns the messages that were processed."""
     pending = topics.resume_from_committed_offsets(messages, offsets, group)
     pending = pending.checkpoint()
-    files.archive_events(decode_messages(pending).select(*EVENT_COLUMNS), archive_path)
-    undecodable_messages(pending).write.mode("append").parquet(quarantine_path)
+    batch = f"batch={topics.commit_name(offsets, group)}"
+    events = files.by_type(decode_messages(pending))
+    events.write.mode("overwrite").partitionBy(files.ARCHIVE_FOLDER).json(f"{archive_path}/{batch}")
+    undecodable_messages(pending).write.mode("overwrite").parquet(f"{quarantine_path}/{batch}")
     topics.advance_offsets(offsets, pending, group).write.mode("overwrite").parquet(offsets_path)
     return pending
 

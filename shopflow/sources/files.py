@@ -4,6 +4,7 @@ event CSV exports, one-file CSV reports and daily revenue files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators.revenue import parse_revenue_file
 from shopflow.schema import EVENT_COLUMNS, RAW_EVENT_SCHEMA, REVENUE_TEXT_SCHEMA
@@ -17,6 +18,11 @@ CSV_TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Only a missing value reads as null; an empty text is written as "" and stays empty.
+CSV_READ_OPTIONS = CSV_TEXT_OPTIONS | {"multiLine": "true", "nullValue": "\u0001"}
+# The archive's folders are named by this copy of the event type.  The type itself
+# stays in the lines, since a folder name can't tell an empty type from a missing one.
+ARCHIVE_FOLDER = "type"
 
 
 def read_events_json(spark: SparkSession, path: str) -> DataFrame:
@@ -26,21 +32,20 @@ def read_events_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_events(events: DataFrame, path: str) -> None:
-    """Append events as JSON lines, one sub-folder per event type (a null
-    type gets the default partition folder).  Only the seven fields are
+    """Append events as JSON lines, one sub-folder per event type (null and
+    empty types share the default partition folder).  Only the seven fields are
     written; appending never replaces earlier files."""
-    events.select(*EVENT_COLUMNS).write.mode("append").partitionBy("event_type").json(path)
+    by_type(events).write.mode("append").partitionBy(ARCHIVE_FOLDER).json(path)
+
+
+def by_type(events: DataFrame) -> DataFrame:
+    """The seven fields and the column that names an event's archive folder."""
+    return events.select(*EVENT_COLUMNS, F.col("event_type").alias(ARCHIVE_FOLDER))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive written by ``archive_events``, event type restored from
-    the folder names."""
-    return (
-        spark.read.schema(RAW_EVENT_SCHEMA)
-        .option("basePath", path)
-        .json(path)
-        .select(*EVENT_COLUMNS)
-    )
+    """The archive written by ``archive_events``, every field as it was."""
+    return read_events_json(spark, path)
 
 
 def export_events_csv(events: DataFrame, path: str) -> None:
@@ -50,12 +55,7 @@ def export_events_csv(events: DataFrame, path: str) -> None:
 
 
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.schema(RAW_EVENT_SCHEMA)
-        .options(**CSV_TEXT_OPTIONS)
-        .option("multiLine", "true")
-        .csv(path)
-    )
+    return spark.read.schema(RAW_EVENT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_report(report: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
@@ -70,7 +70,7 @@ def write_report(report: DataFrame, path: str, sort_by: list[str] | None = None)
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_TEXT_OPTIONS).option("multiLine", "true").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def read_daily_revenue_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -78,5 +78,3 @@ def read_daily_revenue_csv(spark: SparkSession, path: str) -> DataFrame:
     dates and non-numeric totals become null, every line stays."""
     text = spark.read.schema(REVENUE_TEXT_SCHEMA).option("header", "true").csv(path)
     return parse_revenue_file(text)
-
-

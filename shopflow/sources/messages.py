@@ -14,10 +14,12 @@ from pyspark.sql import types as T
 
 from shopflow.schema import EVENT_COLUMNS, PUBLISH_TOPIC_FORMAT, RAW_EVENT_SCHEMA, STAGES
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(RAW_EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+# A payload is parsed as the first element of a JSON array whose second one is
+# an object with this key.  The parser stops at the end of a complete value; only
+# when the payload is exactly one value does the array hold these two elements.
+_END = "_end_of_payload"
+_DECODE_SCHEMA = T.ArrayType(T.StructType(RAW_EVENT_SCHEMA.fields + [T.StructField(_END, T.StringType())]))
 _STRICT_JSON = {
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
@@ -29,27 +31,23 @@ META_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "kafka_time")
 
 
 def _parsed_payloads(messages: DataFrame) -> DataFrame:
-    """Messages with the payload parsed once: ``_json`` (struct or null),
-    ``_utf8`` (valid UTF-8) and ``_object`` (nothing but one object)."""
+    """Messages with the payload parsed once: ``_json`` (the payload and the end
+    mark, or null), ``_utf8`` (valid UTF-8) and ``_object`` (starts as an object)."""
     text = F.col("value").cast("string")
     return messages.select(
         "*",
-        F.from_json(text, _DECODE_SCHEMA, _STRICT_JSON).alias("_json"),
+        F.from_json(
+            F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]')), _DECODE_SCHEMA, _STRICT_JSON
+        ).alias("_json"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"),
-        _one_object(text).alias("_object"),
+        F.coalesce(F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{"), F.lit(False)).alias("_object"),
     )
 
 
-def _one_object(text: Column) -> Column:
-    """Nothing but white space around the outer braces, so text after a
-    complete object (which the parser would ignore) is rejected."""
-    start = F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{")
-    end = F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
-    return F.coalesce(start & end, F.lit(False))
-
-
-def _decodable(j: Column) -> Column:
-    return F.col("_utf8") & F.col("_object") & j.isNotNull() & j[_CORRUPT].isNull()
+def _decodable() -> Column:
+    payload, end = F.get("_json", F.lit(0)), F.get("_json", F.lit(1))
+    whole = (F.size("_json") == 2) & payload.isNotNull() & payload[_END].isNull() & end[_END].isNotNull()
+    return F.col("_utf8") & F.col("_object") & F.coalesce(whole, F.lit(False))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     parse and run the JSON parser twice per message."""
     meta = [c for c in META_COLUMNS if c in messages.columns]
     parsed = _parsed_payloads(messages)
-    kept = F.filter(F.array(F.col("_json")), _decodable)
+    kept = F.filter("_json", lambda j: _decodable() & j[_END].isNull())
     return parsed.select(*meta, F.inline(kept)).select(*meta, *EVENT_COLUMNS)
 
 
@@ -69,7 +67,7 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
     """Messages that do not decode, unchanged, with ``reason``:
     'invalid_utf8' or 'not_json_object'."""
     parsed = _parsed_payloads(messages)
-    return parsed.where(~_decodable(F.col("_json"))).select(
+    return parsed.where(~_decodable()).select(
         *messages.columns,
         F.when(~F.col("_utf8"), F.lit("invalid_utf8")).otherwise(F.lit("not_json_object")).alias("reason"),
     )

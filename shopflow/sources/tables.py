@@ -4,6 +4,7 @@ inferred, so a scan reads only the columns a job uses."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from shopflow.schema import (
     RAW_EVENT_SCHEMA,
     REVENUE_TEXT_SCHEMA,
 )
+from shopflow.sources.files import read_archive
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,10 +23,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The event archive: seven string columns per archived event."""
-    return spark.read.schema(RAW_EVENT_SCHEMA).parquet(table_path(tables_dir, "event_log")).select(
-        *EVENT_COLUMNS
-    )
+    """The event archive: seven string columns per archived event.  Without a
+    Parquet table, the folder's JSON-lines archive ``archive`` is read."""
+    try:
+        events = spark.read.schema(RAW_EVENT_SCHEMA).parquet(table_path(tables_dir, "event_log"))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_archive(spark, f"{tables_dir.rstrip('/')}/archive")
+    return events.select(*EVENT_COLUMNS)
 
 
 def read_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

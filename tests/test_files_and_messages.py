@@ -15,6 +15,7 @@ AWKWARD = [
     ("a2", "2025-03-01T09:00:00", "U2", "View", "P2\nsecond line", " desktop ", "São Paulo"),
     ("a3", None, None, None, None, None, None),
     ("a4", "2025-03-01T09:00:00", "U4", "view", "", "tablet", "Lisbon "),
+    ("a5", "2025-03-01T09:00:00", "", "", None, "tablet", "Lisbon"),
 ]
 
 
@@ -34,10 +35,7 @@ def test_csv_export_round_trip(spark, scratch):
     files.export_events_csv(events, f"{scratch}/csv")  # overwrite, not append
     back = files.read_events_csv(spark, f"{scratch}/csv")
 
-    def canon(rows):
-        return sorted((tuple(v if v != "" else None for v in r) for r in rows), key=repr)
-
-    assert canon(back.collect()) == canon(events.collect())
+    assert sorted(back.collect(), key=repr) == sorted(events.collect(), key=repr)
     header = spark.read.text(f"{scratch}/csv").first()[0]
     assert header == ",".join(EVENT_COLUMNS)
 
@@ -62,16 +60,20 @@ def test_decode_and_quarantine(spark):
         b'{"a": 1} trailing',
         b"\xff\xfe{}",
         b'{"user_id": 123}',
+        b'{"user_id": "a"}{"user_id": "b"}',
+        b'{"user_id": "a"}}',
+        b'{"user_id": "a"},{"user_id": "b"}',
+        b'{"user_id": "a"}],[{}',
+        b' {"user_id": "a", "other": {"deep": [1, {"x": "]}"}]}}\n',
     ]
     msgs = _messages(spark, payloads)
     decoded = {r.kafka_offset: r for r in messages.decode_messages(msgs).collect()}
-    assert sorted(decoded) == [0, 1, 2, 3, 11]
+    assert sorted(decoded) == [0, 1, 2, 3, 11, 16]
     assert decoded[1].location == decoded[2].location == "Kraków"
     assert decoded[2].device is None and decoded[3].transaction_id is None
     assert decoded[11].user_id == "123"
     bad = {r.kafka_offset: r.reason for r in messages.undecodable_messages(msgs).collect()}
-    assert bad == {4: "not_json_object", 5: "not_json_object", 6: "not_json_object", 7: "not_json_object",
-                   8: "not_json_object", 9: "not_json_object", 10: "invalid_utf8"}
+    assert bad == {k: "not_json_object" for k in (4, 5, 6, 7, 8, 9, 12, 13, 14, 15)} | {10: "invalid_utf8"}
 
 
 def test_encode_then_decode(spark):

@@ -20,9 +20,14 @@ def test_resume_archives_then_commits_and_second_run_is_empty(spark, sf001, scra
     )
     expected = topics.resume_from_committed_offsets(messages, offsets, "archive-writer")
     assert first.count() == expected.count()
-    archived = files.read_archive(spark, f"{scratch}/a")
+    archived = files.read_archive(spark, f"{scratch}/a").checkpoint()
     assert archived.count() == decode_messages(expected).count()
     new_offsets = spark.read.parquet(f"{scratch}/o1")
+    # a run that stopped before its commit is repeated without archiving twice
+    streams.resume_and_archive(
+        spark, messages, offsets, "archive-writer", f"{scratch}/a", f"{scratch}/q", f"{scratch}/again"
+    )
+    assert files.read_archive(spark, f"{scratch}/a").count() == decode_messages(expected).count()
     # other groups are untouched
     others = offsets.where("group_id <> 'archive-writer'")
     assert sorted(new_offsets.where("group_id <> 'archive-writer'").collect()) == sorted(others.collect())
