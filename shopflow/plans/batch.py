@@ -426,7 +426,7 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chance that each user active on the latest day buys the next day."""
+    """Chance that each user active in the last week buys the next day."""
     return models.purchase_propensity(_parsed(spark, tables_dir))
 
 

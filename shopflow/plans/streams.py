@@ -14,7 +14,7 @@ from shopflow.operators.prepare import parse_events
 from shopflow.operators.revenue import daily_revenue, parse_revenue_file
 from shopflow.plans import reports
 from shopflow.sources import files
-from shopflow.sources.messages import decode_messages, undecodable_messages
+from shopflow.sources.messages import decode_messages, flagged_messages, undecodable_messages
 from shopflow.sources.tables import (
     read_consumer_offsets,
     read_event_log,
@@ -24,7 +24,7 @@ from shopflow.sources.tables import (
 )
 from shopflow.streaming import jobs
 from shopflow.streaming.sources import event_file_stream, message_file_stream
-from shopflow.workspace import run_folder
+from shopflow.workspace import run_folder, stored
 
 PRODUCT_COUNTS_SCHEMA = "product_id string, event_type string, count bigint"
 DAILY_REVENUE_SCHEMA = "date date, total_revenue double"
@@ -238,12 +238,10 @@ def merge_into_new_archive(
     """Write the archive merged with the decoded messages to ``out_path`` (a
     new folder: the old archive is replaced only once this completes) and
     set aside undecodable messages and those without a transaction id."""
-    decoded = decode_messages(messages)
-    rejected = undecodable_messages(messages).unionByName(
-        decoded.where("transaction_id IS NULL")
-        .join(messages, ["topic", "kafka_partition", "kafka_offset", "kafka_time"])
-        .select(*messages.columns, F.lit("no_transaction_id").alias("reason"))
-    )
+    flagged = stored(flagged_messages(messages), "merge")
+    decoded = flagged.where("reason IS NULL")
+    reason = F.coalesce("reason", F.lit("no_transaction_id")).alias("reason")
+    rejected = flagged.where("transaction_id IS NULL").select(*messages.columns, reason)
     rejected.write.mode("overwrite").parquet(set_aside_path)
     topics.merge_messages_into_archive(archive, decoded).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)

@@ -73,6 +73,18 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def flagged_messages(messages: DataFrame) -> DataFrame:
+    """Every message, unchanged, with the seven fields of its event and ``reason``:
+    null, or why it does not decode, as in ``undecodable_messages``."""
+    payload = F.get("_json", F.lit(0))
+    why = F.when(~F.col("_utf8"), F.lit("invalid_utf8")).otherwise(F.lit("not_json_object"))
+    return _parsed_payloads(messages).select(
+        *messages.columns,
+        *[F.when(_decodable(), payload[c]).alias(c) for c in EVENT_COLUMNS],
+        F.when(~_decodable(), why).alias("reason"),
+    )
+
+
 def encode_events(events: DataFrame, topic_format: str = PUBLISH_TOPIC_FORMAT) -> DataFrame:
     """(topic, value) per stage event: the topic of its type and a JSON object
     with exactly the seven fields, null fields written as JSON null.  Events of

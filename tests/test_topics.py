@@ -3,7 +3,7 @@
 from shopflow.operators import prepare, revenue, topics
 from shopflow.plans import streams
 from shopflow.sources import files
-from shopflow.sources.messages import decode_messages
+from shopflow.sources.messages import decode_messages, undecodable_messages
 from shopflow.sources.tables import (
     read_consumer_offsets,
     read_event_log,
@@ -48,6 +48,9 @@ def test_merge_is_idempotent(spark, sf001, scratch):
     assert sorted(once.collect(), key=repr) == sorted(twice.collect(), key=repr)
     reasons = {r.reason for r in spark.read.parquet(f"{scratch}/s1").select("reason").distinct().collect()}
     assert reasons <= {"invalid_utf8", "not_json_object", "no_transaction_id"}
+    undecodable = undecodable_messages(messages)
+    set_aside = spark.read.parquet(f"{scratch}/s1").where("reason <> 'no_transaction_id'")
+    assert sorted(set_aside.collect(), key=repr) == sorted(undecodable.collect(), key=repr)
 
 
 def test_restate_is_idempotent_and_sorted(spark, sf001, scratch):
