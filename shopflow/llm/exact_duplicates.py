@@ -33,8 +33,8 @@ def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def duplicate_groups(docs: DataFrame, prefix: int = PREFIX) -> DataFrame:
-    """(doc_id, keep_id, group_size) for every document whose text occurs more
-    than once; keep_id is the smallest doc_id of the group.
+    """(doc_id, keep_id, group_size, text_sha256) for every document whose text occurs
+    more than once; keep_id is the smallest doc_id of the group.
 
     Null texts count as empty and are equal to each other.  A row that repeats
     a doc_id counts towards group_size."""
@@ -44,14 +44,15 @@ def duplicate_groups(docs: DataFrame, prefix: int = PREFIX) -> DataFrame:
     )
     shape = stored(shape, "exact-duplicates")
     alike = stored(_shared(_shared(shape, ["length"]), ["length", "head"]).select("doc_id").distinct(), "exact-duplicates")
-    digest = F.sha2(text.cast("binary"), 256).alias("full")
+    digest = F.sha2(text.cast("binary"), 256).alias("text_sha256")
     if few(alike):
         full = docs.join(F.broadcast(alike), "doc_id", "left_semi").select("doc_id", digest)
     else:  # hashing every text costs less than a shuffle of the texts
         full = docs.select("doc_id", digest).join(alike, "doc_id", "left_semi")
     full = stored(full, "exact-duplicates")
-    groups = full.groupBy("full").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return full.join(groups.where("group_size > 1"), "full").select("doc_id", "keep_id", "group_size")
+    groups = full.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = groups.where("group_size > 1")
+    return full.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -41,10 +41,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the document that stands for all copies of its text, how
-    many copies there are, and the digest of the normalised text."""
+    many copies there are, and the digest of the normalised text.  A repeated row is
+    returned as often as it occurs."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     digests = docs.select("doc_id", F.sha2(normalised(F.col("text")).cast("binary"), 256).alias("text_sha256"))
-    found = digests.join(duplicate_groups(docs), "doc_id", "left")
+    keys = ["doc_id", "text_sha256"]
+    found = digests.join(duplicate_groups(docs).dropDuplicates(keys), keys, "left")
     keep = F.coalesce("keep_id", "doc_id")
     return found.select(
         "doc_id",

@@ -8,6 +8,7 @@ import xxhash
 
 from shopflow.llm.exact_duplicates import drop_exact_duplicates, duplicate_groups
 from shopflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, simhash, spanning_links
+from shopflow.llm.queries import exact_duplicate_report
 
 DOCS = "doc_id long, text string, lang string, full string"
 
@@ -80,6 +81,13 @@ def test_exact_duplicates(spark):
     assert {r.doc_id for r in kept.collect()} == {min(g) for g in groups.values()}
 
 
+def test_report_returns_repeated_rows_once_each(spark, scratch):
+    rows = [(1, "a b"), (2, "a  b"), (2, "a  b"), (2, "other"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicate_report(spark, scratch).collect())
+    assert found == [(1, 1, 3, True), (2, 1, 3, False), (2, 1, 3, False), (2, 2, 1, True), (3, 3, 1, True)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert drop_exact_duplicates(empty).count() == drop_near_duplicates(empty).count() == 0
