@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.time import utc_date, utc_hour
 from shopflow.operators.prepare import CLEAN_EVENTS_SQL, PARSED_EVENTS_SQL
-from shopflow.schema import CART, PURCHASE, VIEW
+from shopflow.schema import CART, PURCHASE, UNIT_PRICE, VIEW
 
 
 def _ranked_within(df: DataFrame, group: str, metric: str, key: str, n: int) -> DataFrame:
@@ -168,7 +168,63 @@ def user_histories_by_date_range(events: DataFrame, from_date: str, to_date: str
     )
 
 
+def daily_store_metrics(events: DataFrame, unit_price: float = UNIT_PRICE) -> DataFrame:
+    """Per UTC date: events, active users, stage counts and revenue (parsed events).
+
+    Rows are first added up per date and user, which makes distinct users a plain count."""
+    etype = F.col("event_type")
+    stages = {"views": VIEW, "carts": CART, "purchases": PURCHASE}
+    per_user = (
+        events.where("timestamp IS NOT NULL")
+        .groupBy(utc_date("timestamp").alias("date"), "user_id")
+        .agg(F.count(F.lit(1)).alias("events"), *[F.count_if(etype == s).alias(name) for name, s in stages.items()])
+    )
+    return (
+        per_user.groupBy("date")
+        .agg(F.sum("events").alias("events"), F.count("user_id").alias("active_users"), *[F.sum(n).alias(n) for n in stages])
+        .withColumn("revenue", F.col("purchases") * F.lit(unit_price))
+    )
+
+
+SUMMARY_DIMENSIONS = {"product": "product_id", "location": "location", "device": "device"}
+
+
+def event_summary(events: DataFrame) -> DataFrame:
+    """Stage counts, viewers and buyers of the whole store ('all') and of each product,
+    location and device; a missing value is a group of its own."""
+    etype = F.col("event_type")
+    values = [F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"))]
+    values += [F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value")) for d, c in SUMMARY_DIMENSIONS.items()]
+    stages = {"views": VIEW, "carts": CART, "purchases": PURCHASE}
+    # Added up per user first, so that viewers and buyers are plain counts.
+    per_user = (
+        events.select("user_id", "event_type", F.explode(F.array(*values)).alias("v"))
+        .groupBy("v.dimension", "v.value", "user_id")
+        .agg(*[F.count_if(etype == s).alias(name) for name, s in stages.items()])
+    )
+    known = F.col("user_id").isNotNull()
+    return per_user.groupBy("dimension", "value").agg(
+        *[F.sum(name).alias(name) for name in stages],
+        F.count_if(known & (F.col("views") > 0)).alias("viewers"),
+        F.count_if(known & (F.col("purchases") > 0)).alias("buyers"),
+    )
+
+
 # DuckDB queries stating the expected results.
+def event_summary_sql(source: str) -> str:
+    parts = [("all", "NULL"), *SUMMARY_DIMENSIONS.items()]
+    rows = " UNION ALL ".join(f"SELECT '{d}' AS dimension, {c} AS value, user_id, event_type FROM e" for d, c in parts)
+    return f"""
+WITH e AS ({source}), r AS ({rows})
+SELECT dimension, value, count(*) FILTER (WHERE event_type = 'view')::BIGINT AS views,
+       count(*) FILTER (WHERE event_type = 'add_to_cart')::BIGINT AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'view')::BIGINT AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase')::BIGINT AS buyers
+FROM r GROUP BY 1, 2
+"""
+
+
 def _top_n_per_location_sql(source: str, event: str, metric: str, n: int, extra: str) -> str:
     return f"""
 SELECT location, product_id, {metric}, rank FROM (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from shopflow.operators import (
     approx,
     conversion,
     coview,
+    crawlers,
+    demand,
     funnel,
     journeys,
     models,
@@ -265,11 +269,6 @@ def reconcile_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.reconcile_daily_revenue(_revenue_file(spark, tables_dir), _parsed(spark, tables_dir))
 
 
-def restate_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The revenue file with recomputed days replaced (no write)."""
-    return revenue.restate_daily_revenue(_revenue_file(spark, tables_dir), _parsed(spark, tables_dir))
-
-
 # Sessions and returning users
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions split at gaps above 30 minutes, with their stage counts."""
@@ -323,11 +322,6 @@ def event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.event_quality_report(_raw(spark, tables_dir))
 
 
-def invalid_events_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive rows that fail validation, with all reasons (no write)."""
-    return quality.invalid_events(_raw(spark, tables_dir))
-
-
 def dedupe_events_by_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One archive row per transaction id."""
     return quality.dedupe_events_by_transaction(_raw(spark, tables_dir))
@@ -385,11 +379,6 @@ def quarantine_undecodable_messages(spark: SparkSession, tables_dir: str) -> Dat
     return codec.undecodable_messages(read_event_messages(spark, tables_dir))
 
 
-def publish_events_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The (topic, value) messages the producer would send for the archive."""
-    return codec.encode_events(_raw(spark, tables_dir))
-
-
 def consumer_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages each consumer group still has to read, per partition."""
     return topics.consumer_lag_by_partition(
@@ -397,13 +386,6 @@ def consumer_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def resume_from_committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages the archive writer still has to process (no write)."""
-    return topics.resume_from_committed_offsets(
-        read_event_messages(spark, tables_dir), read_consumer_offsets(spark, tables_dir)
-    )
-
-
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery delay of topic messages per event day."""
     return topics.late_event_report(_decoded(spark, tables_dir))
@@ -414,9 +396,41 @@ def misrouted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.misrouted_messages(_decoded(spark, tables_dir))
 
 
-def merge_messages_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive upserted with decoded messages, one row per id (no write)."""
-    return topics.merge_messages_into_archive(_raw(spark, tables_dir), _decoded(spark, tables_dir))
+def topic_archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per topic partition that a consumer lost or would archive twice."""
+    return topics.topic_archive_audit(
+        codec.flagged_messages(read_event_messages(spark, tables_dir)),
+        read_consumer_offsets(spark, tables_dir),
+        _raw(spark, tables_dir),
+    )
+
+
+# Behaviour and demand
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per day that viewed, carted and bought the same product."""
+    return sessions.session_funnel(_parsed(spark, tables_dir))
+
+
+def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often sessions follow each path through the funnel stages."""
+    return sessions.session_paths(_parsed(spark, tables_dir))
+
+
+def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the products whose views rose most above the week before."""
+    return demand.trending_products(_parsed(spark, tables_dir))
+
+
+def product_demand_forecast(
+    spark: SparkSession, tables_dir: str, first_date: dt.date = dt.date(2025, 9, 30)
+) -> DataFrame:
+    """Expected purchases per product for the seven days from ``first_date`` on."""
+    return demand.product_demand_forecast(_parsed(spark, tables_dir), first_date)
+
+
+def crawler_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose behaviour marks them as crawlers, with the reasons."""
+    return crawlers.crawler_users(_parsed(spark, tables_dir))
 
 
 # Models

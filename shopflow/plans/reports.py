@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators.prepare import clean_events
+from shopflow.operators.activity import event_summary, hourly_trend, top_viewed_by_location
+from shopflow.operators.funnel import funnel_users
+from shopflow.operators.prepare import clean_events, parse_events
 from shopflow.schema import CART, PURCHASE, VIEW
 from shopflow.sources.files import write_report
 
@@ -46,6 +48,7 @@ def event_analysis_report(
     profile.write.mode("overwrite").json(f"{out_dir}/profile")
     write_report(funnel, f"{out_dir}/funnel_data")
     write_report(top, f"{out_dir}/top_products")
+    write_report(revenue_file, f"{out_dir}/daily_revenue", sort_by=["date"])
     return {"profile": profile, "funnel": funnel, "top_products": top, "daily_revenue": revenue_file}
 
 
@@ -63,6 +66,22 @@ def _conversion_of(level: DataFrame, key: str, base: str = "view_count") -> Data
     )
 
 
+def store_reports(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Distinct users per event type and each location's most viewed product, each as
+    one CSV; events per hour of day and type; and the summary by product, location
+    and device."""
+    events = parse_events(raw)
+    parts = {
+        "funnel": funnel_users(events),
+        "top_products": top_viewed_by_location(events),
+        "hourly_trend": hourly_trend(events),
+    }
+    for name, part in parts.items():
+        write_report(part, f"{out_dir}/{name}")
+    event_summary(raw).write.parquet(f"{out_dir}/summary")
+    return parts | {"summary": spark.read.parquet(f"{out_dir}/summary")}
+
+
 def product_conversion_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """View-to-purchase conversion per product, the ten best and worst, and
     the same per location and per device.

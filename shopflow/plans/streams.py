@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import quality, revenue, topics
-from shopflow.operators.activity import product_event_counts
+from shopflow.operators.activity import daily_store_metrics, product_event_counts
 from shopflow.operators.prepare import parse_events
 from shopflow.operators.revenue import daily_revenue, parse_revenue_file
 from shopflow.plans import reports
 from shopflow.sources import files
-from shopflow.sources.messages import decode_messages, flagged_messages, undecodable_messages
+from shopflow.sources.messages import (
+    decode_messages,
+    encode_events,
+    flagged_messages,
+    send_messages,
+    undecodable_messages,
+)
 from shopflow.sources.tables import (
     read_consumer_offsets,
     read_event_log,
@@ -22,6 +28,7 @@ from shopflow.sources.tables import (
     read_revenue_snapshot,
     table_path,
 )
+from shopflow.sources.versions import current_version, replace_version
 from shopflow.streaming import jobs
 from shopflow.streaming.sources import event_file_stream, message_file_stream
 from shopflow.workspace import run_folder, stored
@@ -113,15 +120,13 @@ def snapshot_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_report(spark, f"{root}/daily_revenue", DAILY_REVENUE_SCHEMA)
 
 
-def ingest(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> list:
-    """Start the ingestion queries on a message stream: the archive split by
-    event type, the quarantine of undecodable messages, and the product
-    count and daily revenue snapshots.  Each query checkpoints its offsets
-    with its own state and sink log."""
-    events = decode_messages(messages)
+def archive_topics(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> list:
+    """Start archiving a message stream: events as JSON lines split by type, and
+    undecodable messages apart.  Each query checkpoints its offsets with its sink
+    log, so a restart neither loses nor repeats a message."""
     return [
         jobs.start_append(
-            files.by_type(events),
+            files.by_type(decode_messages(messages)),
             f"{out_dir}/archive",
             f"{checkpoint_dir}/archive",
             file_format="json",
@@ -131,6 +136,15 @@ def ingest(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict
         jobs.start_append(
             undecodable_messages(messages), f"{out_dir}/quarantine", f"{checkpoint_dir}/quarantine", trigger=trigger
         ),
+    ]
+
+
+def ingest(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> list:
+    """Start the ingestion queries on a message stream: the archive and its
+    quarantine, and the product count and daily revenue snapshots, each with a
+    checkpoint of its own."""
+    events = decode_messages(messages)
+    return archive_topics(messages, out_dir, checkpoint_dir, trigger) + [
         jobs.start_snapshot(
             product_event_counts(events),
             jobs.overwrite_csv(f"{out_dir}/product_counts"),
@@ -153,7 +167,44 @@ def clickstream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_archive(spark, f"{root}/out/archive")
 
 
+def topics_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the topics, compute the store's reports from that archive alone, and
+    return its summary by product, location and device."""
+    root = run_folder(spark, "topics_to_reports")
+    jobs.run(*archive_topics(_message_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    return reports.store_reports(spark, files.read_archive(spark, f"{root}/out/archive"), f"{root}/reports")["summary"]
+
+
+def forward_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route every message to the topic of its event's type or the dead-letter topic."""
+    return _appended(spark, "forward_topic_messages", topics.route_messages(_message_stream(spark, tables_dir)))
+
+
+def stream_cart_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in a cart for an hour.  State is one row per carted or bought
+    product of a user, so a purchase withdraws its reminder however late it arrives."""
+    return topics.cart_reminders(
+        _snapshot(spark, "stream_cart_reminders", topics.cart_states(_message_stream(spark, tables_dir)))
+    )
+
+
 # Batch writes
+def publish_events_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send the archive's stage events to their topics and return what was sent.  The
+    broker is named by the setting spark.shopflow.bootstrap.servers; without it,
+    messages are stored as files by topic."""
+    events = encode_events(read_event_log(spark, tables_dir))
+    folder = f"{run_folder(spark, 'publish_events_to_topics')}/topics"
+    broker = spark.conf.get("spark.shopflow.bootstrap.servers", None)
+    send_messages(events, broker, folder)
+    return events if broker else spark.read.schema(events.schema).parquet(folder).select(events.columns)
+
+
+def standardized_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the archive as a typed table with one row per event and one spelling per value."""
+    return stored(quality.standardized_events(read_event_log(spark, tables_dir)), "standardized_events")
+
+
 def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the archive to a JSON-lines folder split by event type and read it back."""
     root = run_folder(spark, "archive_events")
@@ -232,44 +283,48 @@ def resume_from_committed_offsets(spark: SparkSession, tables_dir: str, group: s
     return pending
 
 
-def merge_into_new_archive(
-    spark: SparkSession, archive: DataFrame, messages: DataFrame, out_path: str, set_aside_path: str
+def merge_into_archive(
+    spark: SparkSession, archive: DataFrame, messages: DataFrame, archive_root: str, set_aside_path: str
 ) -> DataFrame:
-    """Write the archive merged with the decoded messages to ``out_path`` (a
-    new folder: the old archive is replaced only once this completes) and
-    set aside undecodable messages and those without a transaction id."""
+    """Merge the decoded messages into the archive and set aside undecodable messages
+    and those without a transaction id.  The merged archive becomes the current
+    version of ``archive_root`` only once it is complete."""
     flagged = stored(flagged_messages(messages), "merge")
     decoded = flagged.where("reason IS NULL")
     reason = F.coalesce("reason", F.lit("no_transaction_id")).alias("reason")
     rejected = flagged.where("transaction_id IS NULL").select(*messages.columns, reason)
     rejected.write.mode("overwrite").parquet(set_aside_path)
-    topics.merge_messages_into_archive(archive, decoded).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    merged = topics.merge_messages_into_archive(archive, decoded)
+    return spark.read.parquet(replace_version(spark, archive_root, merged.write.parquet))
 
 
 def merge_messages_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the archive merged with decoded messages to a new folder and read it back."""
+    """Replace the archive by one that also holds the events of the topics."""
     root = run_folder(spark, "merge_messages_into_archive")
-    return merge_into_new_archive(
-        spark,
-        read_event_log(spark, tables_dir),
-        read_event_messages(spark, tables_dir),
-        f"{root}/archive",
-        f"{root}/set_aside",
-    )
+    log, messages = read_event_log(spark, tables_dir), read_event_messages(spark, tables_dir)
+    merge_into_archive(spark, log, messages, f"{root}/archive", f"{root}/set_aside")
+    return spark.read.parquet(current_version(spark, f"{root}/archive"))
+
+
+def refresh_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the topics into the archive, then replace the daily store figures."""
+    root = run_folder(spark, "refresh_daily_metrics")
+    log, messages = read_event_log(spark, tables_dir), read_event_messages(spark, tables_dir)
+    archive = merge_into_archive(spark, log, messages, f"{root}/archive", f"{root}/set_aside")
+    metrics = daily_store_metrics(parse_events(archive.where("transaction_id IS NOT NULL")))
+    return spark.read.parquet(replace_version(spark, f"{root}/daily_metrics", metrics.write.parquet))
 
 
-def restate_revenue_file(spark: SparkSession, revenue_file: DataFrame, events: DataFrame, out_path: str) -> DataFrame:
-    """Write the restated daily revenue as one CSV sorted by date with a
-    header to ``out_path`` (a new folder, so the old file stays until the
-    new one is complete) and read it back."""
+def restate_revenue_file(spark: SparkSession, revenue_file: DataFrame, events: DataFrame, root: str) -> DataFrame:
+    """Write the restated daily revenue as one CSV sorted by date with a header.  It
+    becomes the current version of ``root`` only once it is complete."""
     restated = revenue.restate_daily_revenue(revenue_file, events)
-    files.write_report(restated, out_path, sort_by=["date"])
-    return files.read_report(spark, out_path, DAILY_REVENUE_SCHEMA)
+    path = replace_version(spark, root, lambda folder: files.write_report(restated, folder, sort_by=["date"]))
+    return files.read_report(spark, path, DAILY_REVENUE_SCHEMA)
 
 
 def restate_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the restated revenue file to a new folder and read it back."""
+    """Replace the revenue file by one restated from the archive."""
     root = run_folder(spark, "restate_daily_revenue")
     return restate_revenue_file(
         spark,

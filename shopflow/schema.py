@@ -42,6 +42,8 @@ STAGE_TOPICS = {
 
 # Topic name pattern the event producer publishes to.
 PUBLISH_TOPIC_FORMAT = "synthetic_%s_events"
+# Topic of messages that belong to no stage.
+DEAD_LETTER_TOPIC = "synthetic_invalid_events"
 
 # Topic messages as stored or as delivered by the Kafka source after renaming.
 MESSAGE_SCHEMA = T.StructType(

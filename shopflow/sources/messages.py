@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.schema import EVENT_COLUMNS, PUBLISH_TOPIC_FORMAT, RAW_EVENT_SCHEMA, STAGES
 
@@ -24,6 +25,13 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
 }
+# Spark reads a JSON number into text by its value, 1.50 as 1.5.  Numbers with a fraction
+# or exponent are therefore quoted first, where they are values of the object itself.
+_HAS_FRACTION = r":\s*-?\d+[.eE]"
+_NUMBER = (
+    r'((?:^\s*+\{|\G(?!^))(?:[^"{}\[\]\d-]|"(?:[^"\\]|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}])"
+)
 # JSON white space, allowed around the object.
 _JSON_SPACE = " \t\n\r"
 
@@ -34,10 +42,11 @@ def _parsed_payloads(messages: DataFrame) -> DataFrame:
     """Messages with the payload parsed once: ``_json`` (the payload and the end
     mark, or null), ``_utf8`` (valid UTF-8) and ``_object`` (starts as an object)."""
     text = F.col("value").cast("string")
+    as_written = F.when(text.rlike(_HAS_FRACTION), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
     return messages.select(
         "*",
         F.from_json(
-            F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]')), _DECODE_SCHEMA, _STRICT_JSON
+            F.concat(F.lit("["), as_written, F.lit(f',{{"{_END}":""}}]')), _DECODE_SCHEMA, _STRICT_JSON
         ).alias("_json"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"),
         F.coalesce(F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{"), F.lit(False)).alias("_object"),
@@ -95,14 +104,25 @@ def encode_events(events: DataFrame, topic_format: str = PUBLISH_TOPIC_FORMAT) -
     )
 
 
-def publish_events(events: DataFrame, bootstrap_servers: str, topic_format: str = PUBLISH_TOPIC_FORMAT) -> None:
-    """Write stage events to their topics without a key.  The Kafka writer
-    flushes every task's messages before the task completes."""
-    (
-        encode_events(events, topic_format)
-        .write.format("kafka")
+def send_messages(messages: DataFrame, bootstrap_servers: str | None, folder: str) -> None:
+    """Send (topic, value) rows without a key: to the broker where one is named, else
+    to files in ``folder``, one sub-folder per topic.  Either way every task's
+    messages are flushed before it completes."""
+    if bootstrap_servers:
+        messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+    else:
+        messages.write.mode("append").partitionBy("topic").parquet(folder)
+
+
+def forward_routed(routed: DataFrame, bootstrap_servers: str, checkpoint: str) -> StreamingQuery:
+    """Start sending a stream of routed messages to their target topics.  After a stop
+    it goes on from its checkpoint; the last batch may be sent again, none is skipped."""
+    return (
+        routed.select(F.col("target_topic").alias("topic"), "value")
+        .writeStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
-        .save()
+        .option("checkpointLocation", checkpoint)
+        .start()
     )
 
 

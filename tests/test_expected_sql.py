@@ -1,4 +1,5 @@
-"""Jobs against SQL stating their expected results, run by DuckDB on the same tables, at\nsf0.01 and on the small tables with nulls, repeated rows and repeated keys."""
+"""Jobs against SQL stating their expected results, run by DuckDB on the same tables, at
+sf0.01 and on the small tables with nulls, repeated rows and repeated keys."""
 
 import datetime as dt
 import math
@@ -12,6 +13,7 @@ from shopflow.operators import (
     approx,
     conversion,
     coview,
+    demand,
     funnel,
     journeys,
     prepare,
@@ -65,7 +67,6 @@ CASES = [
     (batch.daily_revenue_by_location, revenue.DAILY_REVENUE_BY_LOCATION_SQL),
     (batch.read_daily_revenue, revenue.READ_DAILY_REVENUE_SQL),
     (batch.reconcile_daily_revenue, revenue.RECONCILE_DAILY_REVENUE_SQL),
-    (batch.restate_daily_revenue, revenue.RESTATE_DAILY_REVENUE_SQL),
     (batch.user_sessions, sessions.USER_SESSIONS_SQL),
     (batch.session_conversion_daily, sessions.SESSION_CONVERSION_DAILY_SQL),
     (batch.session_funnel_daily, sessions.SESSION_FUNNEL_DAILY_SQL),
@@ -76,18 +77,14 @@ CASES = [
     (batch.cart_abandonment, journeys.CART_ABANDONMENT_SQL),
     (batch.cross_device_purchases, journeys.CROSS_DEVICE_PURCHASES_SQL),
     (batch.event_quality_report, quality.EVENT_QUALITY_REPORT_SQL),
-    (batch.invalid_events_quarantine, quality.INVALID_EVENTS_QUARANTINE_SQL),
     (batch.dedupe_events_by_transaction, quality.DEDUPE_EVENTS_BY_TRANSACTION_SQL),
     (batch.co_viewed_product_pairs, coview.CO_VIEWED_PRODUCT_PAIRS_SQL),
     (batch.co_view_product_clusters, coview.CO_VIEW_PRODUCT_CLUSTERS_SQL),
     (batch.decode_event_messages, messages.DECODE_EVENT_MESSAGES_SQL),
     (batch.quarantine_undecodable_messages, messages.QUARANTINE_UNDECODABLE_MESSAGES_SQL),
-    (batch.publish_events_to_topics, messages.PUBLISH_EVENTS_TO_TOPICS_SQL),
     (batch.consumer_lag_by_partition, topics.CONSUMER_LAG_BY_PARTITION_SQL),
-    (batch.resume_from_committed_offsets, topics.RESUME_FROM_COMMITTED_OFFSETS_SQL),
     (batch.late_event_report, topics.LATE_EVENT_REPORT_SQL),
     (batch.misrouted_messages, topics.MISROUTED_MESSAGES_SQL),
-    (batch.merge_messages_into_archive, topics.MERGE_MESSAGES_INTO_ARCHIVE_SQL),
     (streams.resume_from_committed_offsets, topics.RESUME_FROM_COMMITTED_OFFSETS_SQL),
     (streams.merge_messages_into_archive, topics.MERGE_MESSAGES_INTO_ARCHIVE_SQL),
     (streams.restate_daily_revenue, revenue.RESTATE_DAILY_REVENUE_SQL),
@@ -99,6 +96,15 @@ CASES = [
     (streams.snapshot_product_counts, messages.DECODED_PRODUCT_COUNTS_SQL),
     (streams.snapshot_daily_revenue, messages.DECODED_DAILY_REVENUE_SQL),
     (streams.clickstream_ingest, messages.DECODED_EVENTS_SQL),
+    (streams.publish_events_to_topics, messages.PUBLISH_EVENTS_TO_TOPICS_SQL),
+    (streams.refresh_daily_metrics, topics.DAILY_METRICS_SQL),
+    (streams.forward_topic_messages, topics.ROUTED_MESSAGES_SQL),
+    (streams.stream_cart_reminders, topics.CART_REMINDERS_SQL),
+    (streams.topics_to_reports, activity.event_summary_sql(messages.DECODED_EVENTS_SQL)),
+    (batch.topic_archive_audit, topics.TOPIC_ARCHIVE_AUDIT_SQL),
+    (batch.session_funnel, sessions.SESSION_FUNNEL_SQL),
+    (batch.session_paths, sessions.SESSION_PATHS_SQL),
+    (batch.trending_products, demand.TRENDING_PRODUCTS_SQL),
     (streams.event_analysis_report, activity.TOP_VIEWED_BY_LOCATION_SQL),
     (streams.product_conversion_report, conversion.PRODUCT_CONVERSION_SQL),
     (streams.product_insights_report, conversion.VIEWED_NEVER_PURCHASED_SQL),

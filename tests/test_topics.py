@@ -10,6 +10,7 @@ from shopflow.sources.tables import (
     read_event_messages,
     read_revenue_snapshot,
 )
+from shopflow.sources.versions import current_version
 
 
 def test_resume_archives_then_commits_and_second_run_is_empty(spark, sf001, scratch):
@@ -40,10 +41,10 @@ def test_resume_archives_then_commits_and_second_run_is_empty(spark, sf001, scra
 
 def test_merge_is_idempotent(spark, sf001, scratch):
     messages = read_event_messages(spark, sf001)
-    once = streams.merge_into_new_archive(
+    once = streams.merge_into_archive(
         spark, read_event_log(spark, sf001), messages, f"{scratch}/m1", f"{scratch}/s1"
     )
-    twice = streams.merge_into_new_archive(spark, once, messages, f"{scratch}/m2", f"{scratch}/s2")
+    twice = streams.merge_into_archive(spark, once, messages, f"{scratch}/m2", f"{scratch}/s2")
     assert once.count() == once.select("transaction_id").distinct().count()
     assert sorted(once.collect(), key=repr) == sorted(twice.collect(), key=repr)
     reasons = {r.reason for r in spark.read.parquet(f"{scratch}/s1").select("reason").distinct().collect()}
@@ -61,7 +62,7 @@ def test_restate_is_idempotent_and_sorted(spark, sf001, scratch):
     assert [tuple(r) for r in once.collect()] == [tuple(r) for r in twice.collect()]
     dates = [r.date for r in once.collect()]
     assert dates == sorted(dates)
-    assert spark.read.text(f"{scratch}/r1").first()[0] == "date,total_revenue"
+    assert spark.read.text(current_version(spark, f"{scratch}/r1")).first()[0] == "date,total_revenue"
 
 
 def test_quarantine_splits_every_row(spark, data_root, scratch):
