@@ -1,7 +1,9 @@
 """Token ids of whole texts, for a byte-level BPE vocabulary.
 
 The vocabulary file holds one token per line: its bytes in base64, a space, its
-id.  Texts are split before tokens are merged, so the ids of a text are those of
+id.  The tokenizer's JSON file of the same name, if there is one beside it, lists
+added tokens: wherever a text holds the name of one, it has that token's single id.
+Texts are split before tokens are merged, so the ids of a text are those of
 its pieces, one after another.  Most pieces occur again and again; their ids are
 kept by each Python worker and looked up, which is several times faster than
 encoding every text anew and gives the same ids."""
@@ -9,6 +11,7 @@ encoding every text anew and gives the same ids."""
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from functools import lru_cache
@@ -35,12 +38,16 @@ class Tokens(dict):
     _next_piece = re.compile(r"(?= \S)")
     _space_after_space = re.compile(r"\s ")
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int] | None = None):
         self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         #: Bytes of text that each token id stands for.
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        for token, rank in ranks.items():
+        self.token_bytes = np.zeros(max([*ranks.values(), *(added or {}).values()]) + 1, dtype=np.int64)
+        for token, rank in [*ranks.items(), *((name.encode(), rank) for name, rank in (added or {}).items())]:
             self.token_bytes[rank] = len(token)
+        self._added = {name: np.array([rank], dtype="<u4").tobytes() for name, rank in (added or {}).items()}
+        # Of two names that begin at the same place, the longer one counts.
+        names = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._next_added = re.compile(f"({names})") if names else None
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self._encoding.encode_ordinary(piece), dtype="<u4").tobytes()
@@ -49,12 +56,33 @@ class Tokens(dict):
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``; the names of special tokens are ordinary text."""
+        """The ids of ``text``, names of added tokens included."""
+        if self._next_added and self._next_added.search(text):
+            parts = self._next_added.split(text)  # every second one is a name
+            ids = b"".join(self._added[part] if k % 2 else self._ordinary(part) for k, part in enumerate(parts))
+        else:
+            ids = self._ordinary(text)
+        return np.frombuffer(ids, dtype="<u4")
+
+    def _ordinary(self, text: str) -> bytes:
         if self._space_after_space.search(text):
             pieces = self._next_piece.split(text)
         else:  # the same places, found faster
             pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else self._next_piece.split(text)
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype="<u4")
+        return b"".join(map(self.__getitem__, pieces))
+
+
+def added_tokens(path: str) -> dict[str, int]:
+    """The added tokens of the tokenizer whose vocabulary is in ``path``, with their ids."""
+    tokenizer = os.path.splitext(path)[0] + ".json"
+    if not os.path.exists(tokenizer):
+        return {}
+    with open(tokenizer, encoding="utf-8") as file:
+        found = json.load(file).get("added_tokens", [])
+    for token in found:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"{tokenizer}: added token {token['content']!r} takes in more or less than its name")
+    return {token["content"]: token["id"] for token in found}
 
 
 @lru_cache(maxsize=2)
@@ -62,4 +90,4 @@ def tokens(path: str) -> Tokens:
     """The vocabulary of a file, loaded once per Python worker."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return Tokens(ranks)
+    return Tokens(ranks, added_tokens(path))

@@ -14,13 +14,13 @@ from shopflow.llm.tokens import tokens, vocabulary_path
 
 TEXTS = [
     None, "", " ", "One line.", "a  b   c\n \n\td  ", "it's 42 <|endoftext|> 日本語 naïve\n\nnext", " lead", "x\0y z",
+    "<|endoftext|>", "a <|endoftext|><|endoftext|>  b <|endoftext| >\n",
     "word " * 1500, "tail\n" * 1023, "end",
 ]
 
 
 def _ids(text):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     return reference.encode(text or "", add_special_tokens=False).ids
 
 
