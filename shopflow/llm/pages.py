@@ -1,12 +1,14 @@
 """The main text of web pages, without menus, adverts, comments and other page furniture.
 
 A page is cut into blocks of text.  The first pass labels the blocks that are clear:
-those inside navigation, forms, asides and the like are furniture, and so are blocks
-made mostly of links or, outside a marked article, long ones with hardly any stop
-words; long blocks with many stop words and what a marked article holds are text.
+those inside navigation, forms, asides and the like are furniture, and what else a
+marked article holds is text.  Outside of one, blocks made mostly of links are
+furniture, and long blocks with many stop words are text.  Long ones with hardly any
+are furniture too, unless the page seems to be in a language whose stop words are not
+known: then they are text.
 The second pass gives every block still undecided, short ones mostly, the label of
 the nearest decided block; between text and furniture, equally near, it is text, as
-headings and last lines are.
+headings and last lines are.  Where no block is clearly text, all undecided ones are.
 """
 
 from __future__ import annotations
@@ -142,26 +144,38 @@ def blocks(html: str) -> list[Block]:
     return [block for block in found if block.text]
 
 
-def _decided(block: Block) -> bool | None:
-    """Whether a block is text, or None if that is not clear by itself."""
-    text = block.text
-    if block.place == "furniture" or block.linked > MANY_LINKS * len(text.replace(" ", "")):
-        return False
-    if block.place == "article":
-        return True
-    words = text.lower().split()
-    share = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    if len(text) < LONG:
-        return None
-    return True if share >= MANY_STOP_WORDS else False if share < FEW_STOP_WORDS else None
+def _decided(page: list[Block]) -> list[bool | None]:
+    """Whether each block is text, or None where that is not clear by itself."""
+    labels: list[bool | None] = []
+    many, few = 0, []  # characters of long blocks with many stop words; which long blocks have few
+    for block in page:
+        text, label = block.text, None
+        if block.place != "page":
+            label = block.place == "article"
+        elif block.linked > MANY_LINKS * len(text.replace(" ", "")):
+            label = False
+        elif len(text) >= LONG:
+            words = text.lower().split()
+            share = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+            if share >= MANY_STOP_WORDS:
+                label = True
+                many += len(text)
+            elif share < FEW_STOP_WORDS:
+                few.append(len(labels))
+        labels.append(label)
+    # Few stop words tell furniture only beside an article, or on a page mostly in a known language.
+    known = any(block.place == "article" for block in page) or many > sum(len(page[k].text) for k in few)
+    for k in few:
+        labels[k] = not known
+    return labels if True in labels else [label is None for label in labels]
 
 
 def main_text(html: str) -> str:
     """The text of a page's article, one line per block."""
     page = blocks(html)
-    labels = [_decided(block) for block in page]
+    labels = _decided(page)
     far = len(page) + 1
-    before, last = [], (far, True)  # a page without clear blocks is all text
+    before, last = [], (far, True)
     for label in labels:
         last = (0, label) if label is not None else (last[0] + 1, last[1])
         before.append(last)

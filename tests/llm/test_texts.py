@@ -44,6 +44,11 @@ def test_benchmark_windows_match_brute_force(spark, monkeypatch):
 
 PROSE = "It was the first day of the year and all of the people in the town were on the way to the river to see the boats. "
 
+POLISH = (
+    "Pierwszego dnia roku wszyscy mieszkańcy miasteczka poszli nad rzekę, żeby zobaczyć łódki. "
+    "Było zimno, ale nikt nie chciał wracać do domu przed zachodem słońca."
+)
+
 
 @pytest.mark.parametrize(
     ("html", "text"),
@@ -55,6 +60,10 @@ PROSE = "It was the first day of the year and all of the people in the town were
          f"Boats\n{(PROSE * 2).strip()}\nYes."),
         ("<form><article>kept</article><label>name</label></form>", "kept"),
         ("<!-- open <p>never shown", ""),
+        (f"<nav>Menu</nav><div><h1>Łódki</h1><p>{POLISH}</p><p>Tak.</p></div><footer>f</footer>", f"Łódki\n{POLISH}\nTak."),
+        ("<nav>菜单</nav><div><p>河上的船很慢。</p></div><footer>页脚</footer>", "河上的船很慢。"),
+        (f"<div><p>{PROSE * 2}</p></div><div><p>{'lamp chair table ' * 10}</p></div>", (PROSE * 2).strip()),
+        ("<article><p>See</p><ul><li><a>the first source</a></li></ul><nav><a>x</a></nav></article>", "See\nthe first source"),
     ],
 )
 def test_main_text(html, text):
