@@ -10,27 +10,27 @@ A document's evidence is the log-likelihood ratio of the words on which the mode
 clearly disagree, divided by its length.  A logistic curve, fitted on labelled
 documents that the models have not seen, turns it into a score from 0 to 1.
 
-Counts are kept in tables of a fixed size, addressed by a hash, so the model that
-each executor holds does not grow with the corpus.
+The counts of every beginning stay in a stored table, which grows with the corpus.
+It is joined to the distinct words of the documents to be scored.  Those that tell
+something are sent to every executor while they are few, else joined to the documents.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.columns import Scorer, from_text
+from shopflow.llm.rows import few
 from shopflow.workspace import stored
 
-CELLS = 1 << 20
 BEGINNING = 12  # characters of a word that are looked at; all longer words end here
 DISCOUNT = 0.75
 # Words count from this log-likelihood ratio on, less itself.
@@ -39,8 +39,7 @@ MARGIN = 2.0
 EXTRA_WORDS = 20
 # One in so many labelled documents fits the curve; the others train the models.
 CALIBRATION_PART = 5
-SEED = 42  # of Spark's xxhash64
-# Each Python worker remembers what it has computed for so many words and beginnings.
+# Each Python worker remembers so many words that it has met.
 KEPT_WORDS = 400_000
 _END = "$"
 # ASCII characters that are no letters separate words.
@@ -65,78 +64,36 @@ def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"word": words, "label": label, "n": list(counts.values())})
 
 
-def _cell(text: Column) -> Column:
-    return F.xxhash64(text).bitwiseAND(F.lit(CELLS - 1))
-
-
-def _table(rows: DataFrame, text: Column, **values: Column) -> dict[str, np.ndarray]:
-    """Sums of ``values`` by the cell of ``text``: as many rows as cells at most."""
-    sums = rows.groupBy(_cell(text).alias("cell")).agg(*[v.alias(name) for name, v in values.items()]).toArrow()
-    tables = {name: np.zeros(CELLS, dtype=np.float32) for name in values}
-    for name, table in tables.items():
-        table[sums["cell"].to_numpy()] = sums[name].to_numpy()
-    return tables
+def _distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words as spelled; the same one may come again."""
+    seen: set[bytes] = set()
+    for frame in frames:
+        found: set[bytes] = set()
+        for text in frame["text"]:
+            found.update(_words(text))
+        found -= seen
+        if len(seen) < KEPT_WORDS:
+            seen |= found
+        yield pd.DataFrame({"word": list({_spelled(w.decode()) for w in found})}, dtype=object)
 
 
 @dataclass
 class ToxicityModel:
-    """Counts by cell.  Of each beginning of a word: how often ``ordinary`` and
-    ``toxic`` texts have it, how often they continue it (``_all``), and with how many
-    different characters (``_kinds``).  Of the last two characters: how many
-    beginnings end in them (``pairs``); of one: how many continue it (``pairs_all``)."""
+    """``steps`` has a row for each beginning of a word that both classes continue:
+    ``before``; ``seen``, what each next character adds to the log-likelihood ratio,
+    toxic against ordinary; and ``unseen``, what any other character adds."""
 
-    tables: dict[str, np.ndarray]
+    steps: DataFrame
     slope: float = 0.0
     offset: float = -math.inf
 
-    def word_ratio(self) -> Callable[[str], float]:
-        """The log-likelihood ratio, toxic against ordinary, of a word."""
-        t = {name: memoryview(table) for name, table in self.tables.items()}
-
-        def cell(text: str) -> int:
-            return xxhash.xxh64_intdigest(text.encode(), SEED) & (CELLS - 1)
-
-        def smoothed(n: float, kinds: float, total: float, below: float) -> float:
-            return (max(n - DISCOUNT, 0.0) + DISCOUNT * kinds * below) / total
-
-        # What each beginning adds to the ratio, as most words share theirs with others.
-        steps: dict[str, float | None] = {}
-
-        def step(start: str) -> float | None:
-            """What the last character of ``start`` adds, or None if a class has never
-            continued what stands before it, so that the two can't be compared."""
-            before, after = cell(start[:-1]), cell(start)
-            total, toxic_total = t["ordinary_all"][before], t["toxic_all"][before]
-            if not (total and toxic_total):
-                return None
-            n, toxic_n = t["ordinary"][after], t["toxic"][after]
-            kinds, toxic_kinds = t["ordinary_kinds"][before], t["toxic_kinds"][before]
-            pair = start[-2:]
-            lowest = (t["pairs"][cell(pair)] + 0.01) / (t["pairs_all"][cell(pair[:-1])] + 1)
-            both = smoothed(n + toxic_n, max(kinds, toxic_kinds), total + toxic_total, lowest)
-            toxic = smoothed(toxic_n, toxic_kinds, toxic_total, both)
-            return math.log(toxic / smoothed(n, kinds, total, both))
-
-        def ratio(word: str) -> float:
-            spelled, result = _spelled(word), 0.0
-            for k in range(1, len(spelled) + 1):
-                start = spelled[:k]
-                if start in steps:
-                    found = steps[start]
-                else:
-                    found = step(start)
-                    if len(steps) < KEPT_WORDS:
-                        steps[start] = found
-                if found is None:
-                    break
-                result += found
-            return result
-
-        return ratio
-
-
-def _count_beginnings(labelled: DataFrame) -> dict[str, np.ndarray]:
-    words = labelled.select("label", "text").mapInPandas(_count_words, "word string, label int, n long")
+
+def _smoothed(n: Column, kinds: Column, total: Column, below: Column) -> Column:
+    return (F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * below) / total
+
+
+def _steps(labelled: DataFrame) -> DataFrame:
+    words = labelled.select("label", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(_count_words, "word string, label int, n long")
     toxic = F.col("label") == 1
     counts = words.groupBy("word").agg(
         F.sum(F.when(toxic, 0).otherwise(F.col("n"))).alias("ordinary"), F.sum(F.when(toxic, F.col("n")).otherwise(0)).alias("toxic")
@@ -144,44 +101,86 @@ def _count_beginnings(labelled: DataFrame) -> dict[str, np.ndarray]:
     begun = counts.select("ordinary", "toxic", "word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("k"))
     begun = begun.groupBy(F.substring("word", F.lit(1), F.col("k")).alias("start"))
     begun = stored(begun.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "toxicity")
-    before = F.substring("start", F.lit(1), F.length("start") - 1)
-    pair = F.when(F.length("start") > 1, F.substring("start", -2, 2)).otherwise(F.col("start"))
-    return (
-        _table(begun, F.col("start"), ordinary=F.sum("ordinary"), toxic=F.sum("toxic"))
-        | _table(
-            begun, before,
-            ordinary_all=F.sum("ordinary"), ordinary_kinds=F.count_if(F.col("ordinary") > 0),
-            toxic_all=F.sum("toxic"), toxic_kinds=F.count_if(F.col("toxic") > 0),
-        )
-        | _table(begun, pair, pairs=F.count(F.lit(1)))
-        | _table(begun, F.substring(pair, F.lit(1), F.length(pair) - 1), pairs_all=F.count(F.lit(1)))
-    )
-
-
-def _scorer(model: ToxicityModel) -> Scorer:
-    ratio = model.word_ratio()
+    begun = begun.withColumns({
+        "before": F.substring("start", F.lit(1), F.length("start") - 1),
+        "next": F.substring("start", -1, 1),
+        "pair": F.when(F.length("start") > 1, F.substring("start", -2, 2)).otherwise(F.col("start")),
+    })
+    # How many beginnings end in a pair of characters, among those that continue its first one.
+    pairs = begun.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    first = F.substring("pair", F.lit(1), F.length("pair") - 1).alias("first")
+    pairs = pairs.select("pair", "n", first).join(pairs.groupBy(first).agg(F.sum("n").alias("total")), "first")
+    begun = begun.join(pairs.select("pair", ((F.col("n") + 0.01) / (F.col("total") + 1)).alias("lowest")), "pair")
+
+    known = begun.groupBy("before").agg(
+        F.sum("ordinary").alias("n"), F.count_if(F.col("ordinary") > 0).alias("kinds"),
+        F.sum("toxic").alias("toxic_n"), F.count_if(F.col("toxic") > 0).alias("toxic_kinds"),
+        F.collect_list(F.struct("next", "ordinary", "toxic", "lowest")).alias("after"),
+    ).where("n > 0 and toxic_n > 0")
+    n, kinds, toxic_n, toxic_kinds = map(F.col, ("n", "kinds", "toxic_n", "toxic_kinds"))
+
+    def step(c: Column) -> Column:
+        both = _smoothed(c.ordinary + c.toxic, F.greatest(kinds, toxic_kinds), n + toxic_n, c.lowest)
+        return F.log(_smoothed(c.toxic, toxic_kinds, toxic_n, both) / _smoothed(c.ordinary, kinds, n, both))
+
+    seen = F.map_from_entries(F.transform("after", lambda c: F.struct(c.next, step(c))))
+    return stored(known.select("before", seen.alias("seen"), F.log(toxic_kinds / toxic_n * n / kinds).alias("unseen")), "toxicity")
+
+
+def _telling_words(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(word, weight): the distinct words of ``docs``, as spelled, that speak for toxicity."""
+    words = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(_distinct_words, "word string").distinct()
+    at = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("k"))
+    at = at.select("word", F.substring("word", F.lit(1), F.col("k") - 1).alias("before"), F.substring("word", F.col("k"), F.lit(1)).alias("next"))
+    # A beginning that a class has never continued is missing, and so are all longer ones.
+    added = F.coalesce(F.col("seen")[F.col("next")], F.col("unseen"))
+    ratios = at.join(model.steps, "before").groupBy("word").agg(F.sum(added).alias("ratio"))
+    return stored(ratios.select("word", F.round(F.col("ratio") - MARGIN, 6).alias("weight")).where("weight > 0"), "toxicity")
+
+
+def _weigher(weights: dict[str, float]) -> Scorer:
     known: dict[bytes, float] = {}
 
     def weight(word: bytes) -> float:
         found = known.get(word)
         if found is None:
-            found = max(0.0, ratio(word.decode()) - MARGIN)
+            found = weights.get(_spelled(word.decode()), 0.0)
             if len(known) < KEPT_WORDS:
                 known[word] = found
         return found
 
-    def score(text: bytes) -> tuple:
+    def evidence(text: bytes) -> tuple:
         words = _words(text.decode())
-        evidence = sum(map(weight, words)) / (len(words) + EXTRA_WORDS)
-        return evidence, _curve(evidence, model.slope, model.offset)
+        return (sum(map(weight, words)) / (len(words) + EXTRA_WORDS),)
 
-    return lambda texts: list(map(score, texts))
+    return lambda texts: list(map(evidence, texts))
 
 
-def _curve(evidence: float, slope: float, offset: float) -> float:
-    """The score of some evidence, whose magnitude counts rather than its amount."""
-    logit = slope * math.log(evidence + 0.01) + offset
-    return 1 / (1 + math.exp(-logit)) if logit > -700 else 0.0
+def _word_counts(texts: list[bytes]) -> list[tuple]:
+    found = []
+    for text in texts:
+        words = _words(text.decode())
+        counts = Counter(_spelled(w.decode()) for w in words)
+        found.append((len(words), [{"word": w, "n": n} for w, n in counts.items()]))
+    return found
+
+
+def _with_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    docs, telling = docs.drop("evidence"), _telling_words(docs, model)
+    if few(telling):
+        found = telling.toArrow()
+        weights = dict(zip(found["word"].to_pylist(), found["weight"].to_pylist(), strict=True))
+        shared = docs.sparkSession.sparkContext.broadcast(weights)
+        made = from_text(F.col("text"), "evidence: double", lambda: _weigher(shared.value))
+        return docs.withColumn("evidence", made["evidence"])
+    # Equal texts have equal evidence, so the digest of a text stands for it.
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    made = from_text(F.col("text"), "n_words: long, words: array<struct<word: string, n: long>>", lambda: _word_counts)
+    words = docs.select(digest.alias("_text"), made.alias("m")).select("_text", "m.n_words", F.inline("m.words"))
+    words = words.join(telling, "word").dropDuplicates(["_text", "word"])
+    sums = words.groupBy("_text", "n_words").agg(F.sum(F.col("n") * F.col("weight")).alias("weight"))
+    sums = sums.select("_text", (F.col("weight") / (F.col("n_words") + EXTRA_WORDS)).alias("evidence"))
+    return docs.withColumn("_text", digest).join(sums, "_text", "left").drop("_text").fillna(0.0, "evidence")
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -195,21 +194,14 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) ->
     return float(beta[0]), float(beta[1])
 
 
-def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    made = from_text(F.col("text"), "evidence: double, score: double", lambda: _scorer(shared.value))
-    found = docs.drop("evidence", "score").withColumn("_found", made)
-    return found.withColumns({"evidence": F.col("_found.evidence"), "score": F.col("_found.score")}).drop("_found")
-
-
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learns from the columns doc_id, text and label (1 toxic, 0 ordinary).  If
     one of the two is missing there is nothing to tell apart, and all scores are 0."""
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_PART)) == 0
-    model = ToxicityModel(_count_beginnings(labelled.where(~apart)))
+    model = ToxicityModel(_steps(labelled.where(~apart)))
     # Rounded, so that a bounded number of rows reaches the driver.
     step = F.round("evidence", 3).alias("evidence")
-    points = _scored(labelled.where(apart), model).groupBy(step, "label").count().toPandas()
+    points = _with_evidence(labelled.where(apart), model).groupBy(step, "label").count().toPandas()
     if points["label"].nunique() == 2:
         model.slope, model.offset = _fit_curve(*(points[c].to_numpy(float) for c in ("evidence", "label", "count")))
     return model
@@ -218,4 +210,6 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1: how likely a document is toxic.  Null
     texts count as empty.  An existing column of that name is replaced."""
-    return _scored(docs, model).drop("evidence")
+    # The magnitude of the evidence counts rather than its amount.
+    logit = model.slope * F.log(F.col("evidence") + 0.01) + F.lit(model.offset)
+    return _with_evidence(docs, model).withColumn("score", 1 / (1 + F.exp(-logit))).drop("evidence")
