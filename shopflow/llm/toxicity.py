@@ -18,6 +18,7 @@ something are sent to every executor while they are few, else joined to the docu
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ from shopflow.llm.columns import Scorer, from_text
 from shopflow.llm.rows import few
 from shopflow.workspace import stored
 
-BEGINNING = 12  # characters of a word that are looked at; all longer words end here
+BEGINNING = 12  # characters that are looked at together; longer words are several pieces
 DISCOUNT = 0.75
 # Words count from this log-likelihood ratio on, less itself.
 MARGIN = 2.0
@@ -50,8 +51,19 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_LETTERS).split()
 
 
-def _spelled(word: str) -> str:
-    return word[:BEGINNING] + _END
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: no space parts their words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def _pieces(word: bytes) -> list[str]:
+    """A word as spelled.  Of a long one, a window slides over all characters; where
+    words are not parted by spaces, one may begin at any character."""
+    text = word.decode()
+    if not text.isascii() and _UNSPACED.search(text):
+        starts = len(text)
+    else:
+        starts = max(1, len(text) - BEGINNING + 1)
+    return [text[k : k + BEGINNING] + (_END if k + BEGINNING >= len(text) else "") for k in range(starts)]
 
 
 def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,12 +72,12 @@ def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             counts: Counter = Counter()
             for text in texts:
                 counts.update(_words(text))
-            words = [_spelled(w.decode()) for w in counts]
-            yield pd.DataFrame({"word": words, "label": label, "n": list(counts.values())})
+            pieces = [(piece, n) for word, n in counts.items() for piece in _pieces(word)]
+            yield pd.DataFrame({"word": [p for p, _ in pieces], "label": label, "n": [n for _, n in pieces]})
 
 
 def _distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words as spelled; the same one may come again."""
+    """The pieces of all words; the same one may come again."""
     seen: set[bytes] = set()
     for frame in frames:
         found: set[bytes] = set()
@@ -74,7 +86,7 @@ def _distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found -= seen
         if len(seen) < KEPT_WORDS:
             seen |= found
-        yield pd.DataFrame({"word": list({_spelled(w.decode()) for w in found})}, dtype=object)
+        yield pd.DataFrame({"word": list({piece for word in found for piece in _pieces(word)})}, dtype=object)
 
 
 @dataclass
@@ -128,7 +140,7 @@ def _steps(labelled: DataFrame) -> DataFrame:
 
 
 def _telling_words(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(word, weight): the distinct words of ``docs``, as spelled, that speak for toxicity."""
+    """(word, weight): the distinct pieces of words in ``docs`` that speak for toxicity."""
     words = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(_distinct_words, "word string").distinct()
     at = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("k"))
     at = at.select("word", F.substring("word", F.lit(1), F.col("k") - 1).alias("before"), F.substring("word", F.col("k"), F.lit(1)).alias("next"))
@@ -139,19 +151,23 @@ def _telling_words(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _weigher(weights: dict[str, float]) -> Scorer:
-    known: dict[bytes, float] = {}
+    known: dict[bytes, tuple[float, int]] = {}
 
-    def weight(word: bytes) -> float:
+    def weigh(word: bytes) -> tuple[float, int]:
         found = known.get(word)
         if found is None:
-            found = weights.get(_spelled(word.decode()), 0.0)
+            pieces = _pieces(word)
+            found = sum(weights.get(piece, 0.0) for piece in pieces), len(pieces)
             if len(known) < KEPT_WORDS:
                 known[word] = found
         return found
 
     def evidence(text: bytes) -> tuple:
-        words = _words(text.decode())
-        return (sum(map(weight, words)) / (len(words) + EXTRA_WORDS),)
+        total, length = 0.0, EXTRA_WORDS
+        for weight, pieces in map(weigh, _words(text.decode())):
+            total += weight
+            length += pieces
+        return (total / length,)
 
     return lambda texts: list(map(evidence, texts))
 
@@ -159,9 +175,8 @@ def _weigher(weights: dict[str, float]) -> Scorer:
 def _word_counts(texts: list[bytes]) -> list[tuple]:
     found = []
     for text in texts:
-        words = _words(text.decode())
-        counts = Counter(_spelled(w.decode()) for w in words)
-        found.append((len(words), [{"word": w, "n": n} for w, n in counts.items()]))
+        counts = Counter(piece for word in _words(text.decode()) for piece in _pieces(word))
+        found.append((counts.total(), [{"word": w, "n": n} for w, n in counts.items()]))
     return found
 
 

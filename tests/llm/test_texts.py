@@ -136,6 +136,15 @@ def test_toxicity_counts_grow_with_the_vocabulary(spark):
     assert _steps(labelled).count() == beginnings.count() > 1 << 20
 
 
+def test_toxicity_looks_at_whole_words(spark):
+    # Invented insults: late in a long compound, and inside a sentence without spaces.
+    slow, river = ("boatsontheriverare{}", "河上的船都很{}而且今天的天气非常好我们去看看吧")
+    texts = [(k, (slow if k % 2 else river).format(("zorbig", "笨蛋")[k % 2 == 0] if k % 3 else ("slowly", "漂亮")[k % 2 == 0]), int(k % 3 > 0)) for k in range(240)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, label int")
+    scored = score_toxicity(docs, fit_toxicity(docs)).collect()
+    assert all((r.score > 0.5) == (r.label == 1) for r in scored)
+
+
 def test_toxicity_is_the_same_when_telling_words_are_joined(spark, monkeypatch):
     texts = [(k, f"the boats are {'zorbig' if k % 3 else 'slow'} and blue", int(k % 3 > 0)) for k in range(90)]  # an invented insult
     docs = spark.createDataFrame([*texts, (90, None, 0)], "doc_id long, text string, label int")
