@@ -1,13 +1,16 @@
 """Repair and prefix trees of conversations; all turns are made up for the tests."""
 
+import hashlib
 import random
 import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopflow.llm import conversation_repair
+from shopflow.llm import conversation_repair, conversation_tree
 from shopflow.llm.conversation_repair import cheapest_edits, conversation_faults, repair_conversations
+from shopflow.llm.groups import digest_numbers
 
 
 def brute_force_edits(turns):
@@ -76,3 +79,47 @@ def test_conversations_are_repaired(spark):
         None: ["user:Lost!", "assistant:"],
     }
     assert conversation_faults(turns.limit(0)).count() == 0
+
+
+def plain_tree(conversations):
+    """(members, depth, children, leaves, saved) of every node, keyed by its turns."""
+    nodes = {}
+    for conv, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            nodes.setdefault(tuple(turns[:depth]), []).append(conv)
+    found = {}
+    for top, members in nodes.items():
+        branch = [n for n in nodes if n[: len(top)] == top]
+        leaves = [n for n in branch if not any(len(o) == len(n) + 1 and o[:-1] == n for o in nodes)]
+        children = sum(len(n) == len(top) + 1 for n in branch)
+        saved = sum((len(nodes[n]) - 1) * len(n[-1][1].split()) for n in branch if n)
+        parent = nodes[top[:-1]][0] if top else None
+        found[members[0], len(top)] = parent, len(members), children, len(leaves), saved
+    return found
+
+
+@pytest.mark.parametrize("block", [1 << 16, 7])
+def test_prefix_tree_matches_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(conversation_tree, "BLOCK", block)
+    draw = random.Random(8)
+    pieces = [("user", "one two"), ("user", ""), ("assistant", "a b  c"), ("", "x")]
+    conversations = {c: [pieces[draw.randrange(4 if k else 2)] for k in range(draw.randrange(6))] for c in range(60)}
+    conversations |= {c: [pieces[0], pieces[2]] for c in range(100, 130)}  # many copies
+    rows = [(c, k, r or None, t or None, 5) for c, turns in conversations.items() for k, (r, t) in enumerate(turns)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, depth int")
+    ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
+    tree = conversation_tree.prefix_tree(turns, ids)
+    found = {(r.conv_id, r.depth): tuple(r)[3:] for r in tree.nodes.collect()}
+    assert found == plain_tree(conversations)
+    assert {r.conv_id for r in tree.ends.collect()} == set(conversations) and tree.ends.count() == len(conversations)
+    shuffled = tree.ends.select(F.lit("all").alias("key"), "conv_id")
+    expected = hashlib.sha256(",".join(map(str, sorted(conversations))).encode()).hexdigest()
+    assert [tuple(r) for r in digest_numbers(shuffled).collect()] == [("all", expected)]
+
+
+def test_empty_and_unnumbered_conversations_have_a_tree(spark):
+    schema = "conv_id long, turn long, role string, text string"
+    assert conversation_tree.prefix_tree(spark.createDataFrame([], schema)).nodes.count() == 0
+    rows = [(1, 0, "user", "b"), (1, None, "user", "a"), (2, None, "user", "a"), (None, 0, "user", "a"), (2, 3, "user", "b"), (2, 3, "user", "b")]
+    nodes = conversation_tree.prefix_tree(spark.createDataFrame(rows, schema)).nodes.collect()
+    assert {(r.conv_id, r.depth, r.n_convs) for r in nodes} == {(1, 0, 2), (1, 1, 2), (1, 2, 2), (2, 3, 1)}
