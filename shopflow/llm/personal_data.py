@@ -362,12 +362,12 @@ def mark_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return marked.withColumns({"strict": F.col("_found.strict"), "added": F.col("_found.added")}).drop("_found")
 
 
-def sorted_spans(spans: Column) -> Column:
-    """Spans by kind, as in ``KINDS``, and place."""
-    of_kind = [F.filter(spans, lambda s, kind=kind: s.kind == kind) for kind in KINDS]
-    return F.concat(*[F.array_sort(found, lambda a, b: a.start - b.start) for found in of_kind])
+def spans_of(spans: Column, kind: str) -> Column:
+    """The spans of one kind."""
+    return F.filter(spans, lambda span: span.kind == kind)
 
 
 def written_spans(spans: Column) -> Column:
-    """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    """Spans as ``kind:start:end`` by kind, as in ``KINDS``, and place, joined by commas."""
+    of_kind = [F.array_sort(spans_of(spans, kind), lambda a, b: a.start - b.start) for kind in KINDS]
+    return F.array_join(F.transform(F.concat(*of_kind), lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")

@@ -13,7 +13,7 @@ from shopflow.llm.language import fit_languages, identify_languages
 from shopflow.llm.near_duplicates import near_duplicate_groups
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.pages import extract_text
-from shopflow.llm.personal_data import KINDS, fit_personal_data, mark_personal_data, sorted_spans, written_spans
+from shopflow.llm.personal_data import KINDS, fit_personal_data, mark_personal_data, spans_of, written_spans
 from shopflow.llm.quality import resample
 from shopflow.llm.sharding import shard_documents
 from shopflow.llm.token_counts import section_tokens
@@ -128,8 +128,8 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     spans, and all spans with those that the trained model adds."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     marked = mark_personal_data(docs, fit_personal_data(docs))
-    counts = [F.size(F.filter("strict", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.size(spans_of(F.col("strict"), kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return marked.select(
         "doc_id", *counts, F.sha2(written_spans(F.col("strict")).cast("binary"), 256).alias("base_sha256"),
-        written_spans(sorted_spans(F.concat("strict", "added"))).alias("spans"),
+        written_spans(F.concat("strict", "added")).alias("spans"),
     )

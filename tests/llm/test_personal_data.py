@@ -1,5 +1,6 @@
 """Personal data in texts; all addresses and numbers are invented for the tests."""
 
+import hashlib
 import random
 import re
 from itertools import combinations
@@ -7,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shopflow.llm import personal_data
+from shopflow.llm import personal_data, queries
 from shopflow.llm.personal_data import KINDS, find_spans, fit_personal_data, mark_personal_data, strict_spans
 
 PATTERNS = {
@@ -37,6 +38,18 @@ def test_strict_spans_match_plain_patterns():
         assert strict_spans(text) == expected
 
 
+def test_report_has_what_plain_patterns_find(spark, sf001):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    report = queries.personal_data_report(spark, sf001).collect()
+    assert len(report) == len(texts)
+    for row in report:
+        found = [[(k, *m.span()) for m in re.finditer(p, texts[row.doc_id]) if valid(k, m[0])] for k, p in PATTERNS.items()]
+        spans = [f"{k}:{start}:{end}" for of_kind in found for k, start, end in of_kind]
+        assert [row[f"n_{kind}"] for kind in KINDS] == list(map(len, found))
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(row.spans.split(","))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_personal_data(spark.createDataFrame([(1, None), (2, "call +1 (555) 555-0142 or 10 20")], "doc_id long, text string"))
