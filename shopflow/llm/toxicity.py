@@ -1,18 +1,19 @@
 """Toxicity by two language models, one of toxic and one of ordinary documents.
 
-Each model spells words: it gives the chance of the next character after the
-beginning of a word, with Kneser-Ney smoothing.  What a class has seen too rarely
-is filled in from the counts of both classes together, and these from how many
-different beginnings each pair of characters continues.  Both models so agree on
-what tells nothing, and a rare form of an insult is still recognised by its stem.
-
-A document's evidence is the log-likelihood ratio of the words on which the models
-clearly disagree, divided by its length.  A logistic curve, fitted on labelled
-documents that the models have not seen, turns it into a score from 0 to 1.
-
-The counts of every beginning stay in a stored table, which grows with the corpus.
-It is joined to the distinct words of the documents to be scored.  Those that tell
-something are sent to every executor while they are few, else joined to the documents.
+Each model gives the chance of a word in two steps: of its beginning, and of the whole word
+after this beginning.  Both are smoothed by the method of Kneser and Ney: what a class has seen
+too rarely is filled in from the counts of both classes together, and these from how many
+different words begin alike.  The models so agree on what tells nothing, and a form of an insult
+that was never seen is still recognised by its beginning.
+
+A document's log-likelihood ratio, toxic against ordinary, is divided by its length.  A logistic
+curve, fitted on labelled documents that the models have not seen, turns it into a score from 0
+to 1.  It looks at two numbers: the ratio over all words, which sums up many mildly telling ones,
+and the part of it that comes from words on which the models clearly disagree, since a few
+insults in a long text would drown in the first.
+
+The models learn from a bounded sample of labelled documents, so that their counts fit into
+every worker, and the documents to be scored are read once, without a shuffle.
 """
 
 from __future__ import annotations
@@ -21,21 +22,23 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.columns import Scorer, from_text
-from shopflow.llm.rows import few
 from shopflow.workspace import stored
 
-BEGINNING = 12  # characters that are looked at together; longer words are several pieces
+# At most so many labelled documents are learned from, chosen by a hash of their ids.
+LABELLED_DOCUMENTS = 10_000
+WINDOW = 12  # characters that are looked at together; longer words are several pieces
+BEGINNING = 4
 DISCOUNT = 0.75
-# Words count from this log-likelihood ratio on, less itself.
-MARGIN = 2.0
+# The models clearly disagree on a word from this log-likelihood ratio on; it counts less itself.
+MARGIN = 3.0
 # Added to the length, so that a single word of a short text is no proof.
 EXTRA_WORDS = 20
 # One in so many labelled documents fits the curve; the others train the models.
@@ -62,8 +65,8 @@ def _pieces(word: bytes) -> list[str]:
     if not text.isascii() and _UNSPACED.search(text):
         starts = len(text)
     else:
-        starts = max(1, len(text) - BEGINNING + 1)
-    return [text[k : k + BEGINNING] + (_END if k + BEGINNING >= len(text) else "") for k in range(starts)]
+        starts = max(1, len(text) - WINDOW + 1)
+    return [text[k : k + WINDOW] + (_END if k + WINDOW >= len(text) else "") for k in range(starts)]
 
 
 def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,155 +79,114 @@ def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"word": [p for p, _ in pieces], "label": label, "n": [n for _, n in pieces]})
 
 
-def _distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The pieces of all words; the same one may come again."""
-    seen: set[bytes] = set()
-    for frame in frames:
-        found: set[bytes] = set()
-        for text in frame["text"]:
-            found.update(_words(text))
-        found -= seen
-        if len(seen) < KEPT_WORDS:
-            seen |= found
-        yield pd.DataFrame({"word": list({piece for word in found for piece in _pieces(word)})}, dtype=object)
-
-
 @dataclass
 class ToxicityModel:
-    """``steps`` has a row for each beginning of a word that both classes continue:
-    ``before``; ``seen``, what each next character adds to the log-likelihood ratio,
-    toxic against ordinary; and ``unseen``, what any other character adds."""
+    """Log-likelihood ratios, toxic against ordinary: ``words`` of every known piece of a word,
+    ``beginnings`` of other pieces that begin in a known way.  ``slopes`` and ``offset`` are the
+    curve from a document's two numbers to its score."""
 
-    steps: DataFrame
-    slope: float = 0.0
+    words: dict[str, float] = field(default_factory=dict)
+    beginnings: dict[str, float] = field(default_factory=dict)
+    slopes: tuple[float, float] = (0.0, 0.0)
     offset: float = -math.inf
 
 
-def _smoothed(n: Column, kinds: Column, total: Column, below: Column) -> Column:
-    return (F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * below) / total
+def _smoothed(n: pd.Series, kinds: pd.Series | int, total: pd.Series | int, below: pd.Series) -> pd.Series:
+    return ((n - DISCOUNT).clip(lower=0) + DISCOUNT * kinds * below) / total
 
 
-def _steps(labelled: DataFrame) -> DataFrame:
-    words = labelled.select("label", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(_count_words, "word string, label int, n long")
-    toxic = F.col("label") == 1
-    counts = words.groupBy("word").agg(
-        F.sum(F.when(toxic, 0).otherwise(F.col("n"))).alias("ordinary"), F.sum(F.when(toxic, F.col("n")).otherwise(0)).alias("toxic")
-    )
-    begun = counts.select("ordinary", "toxic", "word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("k"))
-    begun = begun.groupBy(F.substring("word", F.lit(1), F.col("k")).alias("start"))
-    begun = stored(begun.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "toxicity")
-    begun = begun.withColumns({
-        "before": F.substring("start", F.lit(1), F.length("start") - 1),
-        "next": F.substring("start", -1, 1),
-        "pair": F.when(F.length("start") > 1, F.substring("start", -2, 2)).otherwise(F.col("start")),
-    })
-    # How many beginnings end in a pair of characters, among those that continue its first one.
-    pairs = begun.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
-    first = F.substring("pair", F.lit(1), F.length("pair") - 1).alias("first")
-    pairs = pairs.select("pair", "n", first).join(pairs.groupBy(first).agg(F.sum("n").alias("total")), "first")
-    begun = begun.join(pairs.select("pair", ((F.col("n") + 0.01) / (F.col("total") + 1)).alias("lowest")), "pair")
-
-    known = begun.groupBy("before").agg(
-        F.sum("ordinary").alias("n"), F.count_if(F.col("ordinary") > 0).alias("kinds"),
-        F.sum("toxic").alias("toxic_n"), F.count_if(F.col("toxic") > 0).alias("toxic_kinds"),
-        F.collect_list(F.struct("next", "ordinary", "toxic", "lowest")).alias("after"),
-    ).where("n > 0 and toxic_n > 0")
-    n, kinds, toxic_n, toxic_kinds = map(F.col, ("n", "kinds", "toxic_n", "toxic_kinds"))
-
-    def step(c: Column) -> Column:
-        both = _smoothed(c.ordinary + c.toxic, F.greatest(kinds, toxic_kinds), n + toxic_n, c.lowest)
-        return F.log(_smoothed(c.toxic, toxic_kinds, toxic_n, both) / _smoothed(c.ordinary, kinds, n, both))
-
-    seen = F.map_from_entries(F.transform("after", lambda c: F.struct(c.next, step(c))))
-    return stored(known.select("before", seen.alias("seen"), F.log(toxic_kinds / toxic_n * n / kinds).alias("unseen")), "toxicity")
-
-
-def _telling_words(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(word, weight): the distinct pieces of words in ``docs`` that speak for toxicity."""
-    words = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(_distinct_words, "word string").distinct()
-    at = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("k"))
-    at = at.select("word", F.substring("word", F.lit(1), F.col("k") - 1).alias("before"), F.substring("word", F.col("k"), F.lit(1)).alias("next"))
-    # A beginning that a class has never continued is missing, and so are all longer ones.
-    added = F.coalesce(F.col("seen")[F.col("next")], F.col("unseen"))
-    ratios = at.join(model.steps, "before").groupBy("word").agg(F.sum(added).alias("ratio"))
-    return stored(ratios.select("word", F.round(F.col("ratio") - MARGIN, 6).alias("weight")).where("weight > 0"), "toxicity")
-
-
-def _weigher(weights: dict[str, float]) -> Scorer:
-    known: dict[bytes, tuple[float, int]] = {}
-
-    def weigh(word: bytes) -> tuple[float, int]:
+def _learned(counts: pd.DataFrame) -> ToxicityModel:
+    """From the columns word, ordinary and toxic, the counts in each class."""
+    if not (counts["ordinary"].any() and counts["toxic"].any()):
+        return ToxicityModel()
+    counts = counts.assign(begin=counts["word"].str[:BEGINNING], o_kinds=counts["ordinary"] > 0, t_kinds=counts["toxic"] > 0, kinds=1)
+    begun = counts.groupby("begin")[["ordinary", "toxic", "o_kinds", "t_kinds", "kinds"]].sum()
+    low = begun["kinds"] / len(counts)
+    toxic = _smoothed(begun["toxic"], (begun["toxic"] > 0).sum(), begun["toxic"].sum(), low)
+    begun["ratio"] = np.log(toxic / _smoothed(begun["ordinary"], (begun["ordinary"] > 0).sum(), begun["ordinary"].sum(), low))
+
+    # What follows a beginning tells more only where both classes have it.
+    shared = begun[(begun["ordinary"] > 0) & (begun["toxic"] > 0)]
+    rows = counts.join(shared, on="begin", rsuffix="_all", how="inner")
+    most = rows[["o_kinds_all", "t_kinds_all"]].max(axis=1)
+    both = _smoothed(rows["ordinary"] + rows["toxic"], most, rows["ordinary_all"] + rows["toxic_all"], 1 / (rows["kinds_all"] + 1))
+    toxic = _smoothed(rows["toxic"], rows["t_kinds_all"], rows["toxic_all"], both)
+    more = np.log(toxic / _smoothed(rows["ordinary"], rows["o_kinds_all"], rows["ordinary_all"], both))
+    words = counts["begin"].map(begun["ratio"]).add(more, fill_value=0.0)
+    other = begun["ratio"].add(np.log(shared["t_kinds"] / shared["toxic"] * shared["ordinary"] / shared["o_kinds"]), fill_value=0.0)
+    return ToxicityModel(dict(zip(counts["word"], words.tolist(), strict=True)), other.to_dict())
+
+
+def _weigher(model: ToxicityModel) -> Scorer:
+    known: dict[bytes, tuple[float, float, int]] = {}
+
+    def weigh(word: bytes) -> tuple[float, float, int]:
         found = known.get(word)
         if found is None:
             pieces = _pieces(word)
-            found = sum(weights.get(piece, 0.0) for piece in pieces), len(pieces)
+            ratios = [model.words.get(p, model.beginnings.get(p[:BEGINNING], 0.0)) for p in pieces]
+            found = sum(r - MARGIN for r in ratios if r > MARGIN), sum(ratios), len(pieces)
             if len(known) < KEPT_WORDS:
                 known[word] = found
         return found
 
     def evidence(text: bytes) -> tuple:
-        total, length = 0.0, EXTRA_WORDS
-        for weight, pieces in map(weigh, _words(text.decode())):
-            total += weight
+        clear, ratio, length = 0.0, 0.0, EXTRA_WORDS
+        for some, all_, pieces in map(weigh, _words(text.decode())):
+            clear += some
+            ratio += all_
             length += pieces
-        return (total / length,)
+        # The magnitude of clear evidence counts rather than its amount.
+        return math.log(clear / length + 0.01), ratio / length
 
     return lambda texts: list(map(evidence, texts))
 
 
-def _word_counts(texts: list[bytes]) -> list[tuple]:
-    found = []
-    for text in texts:
-        counts = Counter(piece for word in _words(text.decode()) for piece in _pieces(word))
-        found.append((counts.total(), [{"word": w, "n": n} for w, n in counts.items()]))
-    return found
-
-
 def _with_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    docs, telling = docs.drop("evidence"), _telling_words(docs, model)
-    if few(telling):
-        found = telling.toArrow()
-        weights = dict(zip(found["word"].to_pylist(), found["weight"].to_pylist(), strict=True))
-        shared = docs.sparkSession.sparkContext.broadcast(weights)
-        made = from_text(F.col("text"), "evidence: double", lambda: _weigher(shared.value))
-        return docs.withColumn("evidence", made["evidence"])
-    # Equal texts have equal evidence, so the digest of a text stands for it.
-    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
-    made = from_text(F.col("text"), "n_words: long, words: array<struct<word: string, n: long>>", lambda: _word_counts)
-    words = docs.select(digest.alias("_text"), made.alias("m")).select("_text", "m.n_words", F.inline("m.words"))
-    words = words.join(telling, "word").dropDuplicates(["_text", "word"])
-    sums = words.groupBy("_text", "n_words").agg(F.sum(F.col("n") * F.col("weight")).alias("weight"))
-    sums = sums.select("_text", (F.col("weight") / (F.col("n_words") + EXTRA_WORDS)).alias("evidence"))
-    return docs.withColumn("_text", digest).join(sums, "_text", "left").drop("_text").fillna(0.0, "evidence")
-
-
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Slope and offset by weighted logistic regression with a slight ridge."""
-    x = np.column_stack([np.log(evidence + 0.01), np.ones(len(evidence))])
-    beta, ridge = np.zeros(2), np.diag([0.05, 1e-6])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (weights * (toxic - p)) - ridge @ beta
-        beta = beta + np.linalg.solve((x * (weights * p * (1 - p) + 1e-9)[:, None]).T @ x + ridge, slope)
-    return float(beta[0]), float(beta[1])
-
-
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learns from the columns doc_id, text and label (1 toxic, 0 ordinary).  If
-    one of the two is missing there is nothing to tell apart, and all scores are 0."""
-    apart = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_PART)) == 0
-    model = ToxicityModel(_steps(labelled.where(~apart)))
-    # Rounded, so that a bounded number of rows reaches the driver.
-    step = F.round("evidence", 3).alias("evidence")
-    points = _with_evidence(labelled.where(apart), model).groupBy(step, "label").count().toPandas()
-    if points["label"].nunique() == 2:
-        model.slope, model.offset = _fit_curve(*(points[c].to_numpy(float) for c in ("evidence", "label", "count")))
+    """``docs`` with the column ``_evidence``: a document's two numbers."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.withColumn("_evidence", from_text(F.col("text"), "clear: double, ratio: double", lambda: _weigher(shared.value)))
+
+
+def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[tuple[float, float], float]:
+    """Slopes and offset by logistic regression with a slight ridge.  More evidence never lowers
+    a score: a number that would do so is left out."""
+    used = [0, 1]
+    while True:
+        x = np.column_stack([evidence[:, used], np.ones(len(evidence))])
+        beta, ridge = np.zeros(len(used) + 1), np.diag([0.05] * len(used) + [1e-6])
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+            step = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge
+            beta = beta + np.linalg.solve(step, x.T @ (toxic - p) - ridge @ beta)
+        if all(beta[:-1] >= 0):
+            slopes = dict(zip(used, map(float, beta), strict=False))
+            return (slopes.get(0, 0.0), slopes.get(1, 0.0)), float(beta[-1])
+        used.pop(int(np.argmin(beta[:-1])))
+
+
+def fit_toxicity(labelled: DataFrame, most: int = LABELLED_DOCUMENTS) -> ToxicityModel:
+    """Learns from the columns doc_id, text and label (1 toxic, 0 ordinary) of at most so many
+    documents.  If one of the two labels is missing there is nothing to tell apart, and all
+    scores are 0."""
+    ids = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    sample = stored(labelled.select("doc_id", "text", "label").join(F.broadcast(ids), "doc_id", "left_semi"), "toxicity")
+    apart = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(CALIBRATION_PART)) == 0
+    texts = sample.where(~apart).select("label", F.coalesce("text", F.lit("")).alias("text"))
+    words, toxic = texts.mapInPandas(_count_words, "word string, label int, n long"), F.col("label") == 1
+    counts = words.groupBy("word").agg(
+        F.sum(F.when(toxic, 0).otherwise(F.col("n"))).alias("ordinary"), F.sum(F.when(toxic, F.col("n")).otherwise(0)).alias("toxic")
+    )
+    model = _learned(counts.toPandas())
+    points = _with_evidence(sample.where(apart), model).select("_evidence.*", "label").toPandas()
+    if model.words and points["label"].nunique() == 2:
+        model.slopes, model.offset = _fit_curve(points[["clear", "ratio"]].to_numpy(float), points["label"].to_numpy(float))
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1: how likely a document is toxic.  Null
     texts count as empty.  An existing column of that name is replaced."""
-    # The magnitude of the evidence counts rather than its amount.
-    logit = model.slope * F.log(F.col("evidence") + 0.01) + F.lit(model.offset)
-    return _with_evidence(docs, model).withColumn("score", 1 / (1 + F.exp(-logit))).drop("evidence")
+    clear, ratio = model.slopes
+    logit = F.col("_evidence.clear") * clear + F.col("_evidence.ratio") * ratio + F.lit(model.offset)
+    return _with_evidence(docs, model).withColumn("score", 1 / (1 + F.exp(-logit))).drop("_evidence")

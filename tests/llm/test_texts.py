@@ -1,5 +1,6 @@
 """Benchmark passages, page text, sharding and the learned operators; all texts are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -12,7 +13,7 @@ from shopflow.llm.language import fit_languages, identify_languages
 from shopflow.llm.pages import extract_text, main_text
 from shopflow.llm.quality import importance_weights, sample_by_importance
 from shopflow.llm.sharding import shard_documents
-from shopflow.llm.toxicity import _steps, fit_toxicity, score_toxicity
+from shopflow.llm.toxicity import fit_toxicity, score_toxicity
 
 ITEM = "what is the name of the tall bird that lives by the long river"
 
@@ -127,13 +128,20 @@ def test_toxicity_recognises_forms_it_has_not_seen(spark):
     assert score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), silent).first().score == 0
 
 
-def test_toxicity_counts_grow_with_the_vocabulary(spark):
-    word = F.substring(F.translate(F.md5(F.concat_ws(" ", "id", "k")), "0123456789", "ghijklmnop"), 1, 8)
-    words = spark.range(2000).select("id", F.explode(F.sequence(F.lit(1), F.lit(200))).alias("k")).select("id", word.alias("word"))
-    docs = words.groupBy("id").agg(F.concat_ws(" ", F.collect_list("word")).alias("text"))
-    labelled = docs.withColumn("label", F.explode(F.array(F.lit(0), F.lit(1))))
-    beginnings = words.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(8)), lambda k: F.substring("word", F.lit(1), k)))).distinct()
-    assert _steps(labelled).count() == beginnings.count() > 1 << 20
+def test_many_mild_words_together_are_toxic(spark):
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=7)) for _ in range(1000)]
+    # No word is an insult, but a tenth of them are three times as frequent in toxic texts.
+    texts = [(k, " ".join(draw.choices(words, [1 + 2 * (k % 2)] * 100 + [1] * 900, k=300)), k % 2) for k in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, label int")
+    scored = score_toxicity(docs.where("doc_id >= 400"), fit_toxicity(docs.where("doc_id < 400"))).collect()
+    assert sum((r.score > 0.5) == (r.label == 1) for r in scored) >= 0.95 * len(scored)
+
+
+def test_toxicity_learns_from_a_bounded_sample(spark):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "ghijklmnop").alias("text")
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), word, (F.col("id") % 2).cast("int").alias("label"))
+    assert 0 < len(fit_toxicity(docs, most=50).words) <= 50 < 200 < len(fit_toxicity(docs).words)
 
 
 def test_toxicity_looks_at_whole_words(spark):
@@ -145,17 +153,6 @@ def test_toxicity_looks_at_whole_words(spark):
     assert all((r.score > 0.5) == (r.label == 1) for r in scored)
 
 
-def test_toxicity_is_the_same_when_telling_words_are_joined(spark, monkeypatch):
-    texts = [(k, f"the boats are {'zorbig' if k % 3 else 'slow'} and blue", int(k % 3 > 0)) for k in range(90)]  # an invented insult
-    docs = spark.createDataFrame([*texts, (90, None, 0)], "doc_id long, text string, label int")
-    model = fit_toxicity(docs)
-    scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
-    assert scores[1] > 0.5 > scores[0]
-    monkeypatch.setattr("shopflow.llm.toxicity.few", lambda words: False)
-    joined = score_toxicity(docs.union(docs), model).collect()
-    assert len(joined) == 182 and all(r.score == pytest.approx(scores[r.doc_id]) for r in joined)
-
-
 def test_held_out_documents_are_recognised(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     languages = queries.predicted_languages(spark, sf001).where("held_out").join(docs, "doc_id")
