@@ -12,17 +12,20 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shopflow.llm.columns import Scorer, from_text
+from shopflow.llm.rows import few
+from shopflow.workspace import stored
 
 WINDOW = 10
 # Benchmark text sent to the executors at once; a larger benchmark is scanned in several passes.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 # Every byte of a word as its lower-case form, every other byte as a space.
@@ -41,14 +44,14 @@ def _runs(words: list[bytes], n: int) -> Iterator[tuple[bytes, ...]]:
     return zip(*(words[k:] for k in range(n)), strict=False)
 
 
-def benchmark_windows(items: list[tuple[str, bytes]], n: int) -> dict[int, dict[tuple, set[str]]]:
-    """Window length -> window -> ids of the items that hold it."""
+def benchmark_windows(items: list[tuple[str | None, bytes]], n: int) -> dict[int, dict[tuple, set[str]]]:
+    """Window length -> window -> ids of the items that hold it; an item may have none."""
     found: dict[int, dict[tuple, set[str]]] = defaultdict(lambda: defaultdict(set))
     for item, text in items:
         words = _words(text)
         size = min(n, len(words))
         for window in _runs(words, size) if size else ():
-            found[size][window].add(item)
+            found[size][window].update([item] if item is not None else ())
     return {size: dict(windows) for size, windows in found.items()}
 
 
@@ -62,7 +65,7 @@ def _scanner(known: dict[int, dict[tuple, set[str]]]) -> Scorer:
         for size, windows in known.items():
             first = starts[size]
             for at in [at for at, run in enumerate(_runs(words, min(size, _LEAD))) if run in first]:
-                if found := windows.get(tuple(words[at : at + size])):
+                if (found := windows.get(tuple(words[at : at + size]))) is not None:
                     inside.update(range(at, at + size))
                     items |= found
         places = enumerate(_WORD.finditer(text)) if inside else ()
@@ -76,31 +79,38 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = WIND
     word inside a benchmark window; and ``items``, the ids of the benchmark
     items found, sorted as text.
 
-    Null and empty texts have no words; items without words match nothing.
-    Existing columns with these names are replaced."""
+    Null and empty texts have no words; items without words match nothing, and items without
+    an id count as hits but can't be named.  Existing columns with these names are replaced.
+
+    The windows of a benchmark take many times the memory of its text.  A large one is therefore
+    scanned in blocks, each in a pass of its own that stores what it finds."""
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), F.col("text").cast("binary").alias("text"))
-    items = items.where("id is not null and text is not null")
+    items = items.where("text is not null")
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     marked = docs.drop("n_words", "hits", "items")
-    marked = marked.withColumns({"hits": F.array().cast(_HITS), "items": F.array().cast("array<string>")})
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
-        windows = benchmark_windows([(r.id, bytes(r.text)) for r in rows], n)
-        shared = docs.sparkSession.sparkContext.broadcast(windows)
-        fields = f"n_words: long, hits: {_HITS}, items: array<string>"
-        found = from_text(F.col("text"), fields, lambda shared=shared: _scanner(shared.value))
-        marked = (
-            marked.withColumn("_found", found)
-            .withColumns(
-                {
-                    "n_words": F.col("_found.n_words"),
-                    "hits": F.array_union("hits", "_found.hits"),
-                    "items": F.array_sort(F.array_union("items", "_found.items")),
-                }
-            )
-            .drop("_found")
-        )
-    return marked
+
+    def scanned(block: int) -> Column:
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        shared = docs.sparkSession.sparkContext.broadcast(benchmark_windows([(r.id, bytes(r.text)) for r in rows], n))
+        return from_text(F.col("text"), f"n_words: long, hits: {_HITS}, items: array<string>", lambda: _scanner(shared.value))
+
+    if blocks == 1:
+        return marked.withColumn("_found", scanned(0)).select(*marked.columns, "_found.*")
+    # Equal texts have equal hits, so the digest of a text stands for it.
+    digest = F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")).alias("_text")
+    found = [
+        stored(docs.select(digest, scanned(block).alias("f")).where(F.size("f.hits") > 0).select("_text", "f.hits", "f.items"), "benchmark")
+        for block in range(blocks)
+    ]
+    # A text has at most one row in each block, but for its copies.
+    hits = reduce(DataFrame.unionByName, [block.dropDuplicates(["_text"]) for block in found])
+    hits = hits.groupBy("_text").agg(*[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items")])
+    hits = stored(hits, "benchmark")
+    words = from_text(F.col("text"), "n_words: long", lambda: lambda texts: [(len(_words(text)),) for text in texts])
+    counted = marked.select("*", digest, words["n_words"].alias("n_words"))
+    joined = counted.join(F.broadcast(hits) if few(hits) else hits, "_text", "left")
+    empty = {"hits": F.array().cast(_HITS), "items": F.array().cast("array<string>")}
+    return joined.select(*marked.columns, "n_words", *[F.coalesce(c, none).alias(c) for c, none in empty.items()])
 
 
 def _without(text: str, hits: list[dict[str, int]]) -> str:

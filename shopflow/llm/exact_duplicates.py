@@ -51,8 +51,10 @@ def duplicate_groups(docs: DataFrame, prefix: int = PREFIX) -> DataFrame:
         full = docs.select("doc_id", digest).join(alike, "doc_id", "left_semi")
     full = stored(full, "exact-duplicates")
     groups = full.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    groups = groups.where("group_size > 1")
-    return full.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
+    groups = stored(groups.where("group_size > 1"), "exact-duplicates")
+    # Sent to the copies, so that those of one text don't meet in one task; where there are
+    # too many groups for that, Spark can split the copies of a stored table by itself.
+    return full.join(F.broadcast(groups) if few(groups) else groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -25,8 +25,10 @@ BUCKETS = 1 << BUCKET_BITS
 # languages; document frequencies come from all of them.
 SAMPLE_TEXTS = 3000
 CENTROIDS = 3
-# Texts with a smaller cosine to every centroid are rejected.
-MIN_SIMILARITY = 0.025
+# Texts with a smaller cosine to every centroid are rejected.  Texts of fewer different trigrams
+# than ENOUGH_TRIGRAMS are less like any language by chance, so less is asked of them.
+MIN_SIMILARITY = 0.12
+ENOUGH_TRIGRAMS = 80
 UNKNOWN = "und"
 
 # ASCII letters in lower case; other ASCII characters separate words.
@@ -103,23 +105,28 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroi
 
 def _predictor(model: LanguageModel, min_similarity: float) -> Scorer:
     def predict(text: bytes) -> tuple:
-        if not model.languages or not any(map(str.isalpha, text.decode())):
+        if not any(map(str.isalpha, text.decode())):
             return UNKNOWN, 0.0, True
-        similar = model.centroids @ _unit(trigram_weights(text) * model.rarity)
+        if not model.languages:
+            return UNKNOWN, 0.0, False
+        weights = trigram_weights(text)
+        similar = model.centroids @ _unit(weights * model.rarity)
         best = int(similar.argmax())
         score = min(1.0, max(0.0, float(similar[best])))
-        return model.languages[best], score, score < min_similarity
+        certain = min(1.0, np.count_nonzero(weights) / ENOUGH_TRIGRAMS)
+        return model.languages[best], score, score < min_similarity * certain**2
 
     return lambda texts: list(map(predict, texts))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``docs`` with ``lang_pred``, the language of the nearest centroid; ``score``,
-    its cosine; and ``rejected``, whether that is below ``min_similarity``.
+    its cosine; and ``rejected``, whether that is below ``min_similarity`` (less for short
+    texts).  Of languages equally near, the first in the alphabet is taken.
 
-    Null texts and texts without a letter are rejected with ``und`` and score 0, as
-    is every text if the model has learned nothing.  Existing columns with these
-    names are replaced."""
+    Null texts and texts without a letter are rejected with ``und`` and score 0.  If the
+    model has learned nothing, all others get ``und`` and score 0 too, but none is rejected.
+    Existing columns with these names are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     made = from_text(
         F.col("text"), "lang_pred: string, score: double, rejected: boolean",

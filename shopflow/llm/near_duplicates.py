@@ -132,7 +132,9 @@ def near_duplicate_groups(
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna(), "near-duplicates")
 
     bits = F.col("fingerprint")
-    coarse = _cells(nodes, _thermometer(bits), _masks(max_bits + 3, 2, max_bits))
+    # Every node becomes many cells, so few nodes are already work for many tasks.
+    spread = nodes.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+    coarse = _cells(spread, _thermometer(bits), _masks(max_bits + 3, 2, max_bits))
     full = stored(coarse.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded), "near-duplicates")
     dense = coarse.join(full, "cell", "left_semi").select("node", "fingerprint").distinct()
     fine = _cells(dense, bits, _masks(16, 1, max_bits))

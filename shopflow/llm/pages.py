@@ -1,14 +1,15 @@
 """The main text of web pages, without menus, adverts, comments and other page furniture.
 
-A page is cut into blocks of text.  The first pass labels the blocks that are clear:
-those inside navigation, forms, asides and the like are furniture, and what else a
-marked article holds is text.  Outside of one, blocks made mostly of links are
-furniture, and long blocks with many stop words are text.  Long ones with hardly any
-are furniture too, unless the page seems to be in a language whose stop words are not
-known: then they are text.
+A page is cut into blocks of text.  The first pass labels the blocks that are clear.
+Long blocks with many stop words are text, and blocks made mostly of links are furniture.
+Long ones with hardly any stop words are furniture too, unless the page seems to be in a
+language whose stop words are not known: then they are text.  What stands inside navigation,
+forms, asides and the like is never text, as readers' comments read like an article; and
+nothing is furniture inside a marked article, where lists of sources are full of links.
 The second pass gives every block still undecided, short ones mostly, the label of
 the nearest decided block; between text and furniture, equally near, it is text, as
-headings and last lines are.  Where no block is clearly text, all undecided ones are.
+headings and last lines are.  Blocks of a marked article only look for neighbours there.
+Where no block is clearly text, all undecided ones are.
 """
 
 from __future__ import annotations
@@ -58,6 +59,15 @@ FURNITURE_NAMES = frozenset(
     signup social sponsor sponsored subscribe subscription tags teaser toolbar widget
     """.split()
 )
+# What may follow such a name in a longer one, as in comment-list, but not in comment-culture.
+PARTS = frozenset(
+    """
+    area bar block body bottom box btn button buttons center col column container content count
+    desktop entry field fixed form group head header inner icons item items left line link links
+    list mobile nav outer overlay page panel row right rail section side text thread title top
+    wrap wrapper zone
+    """.split()
+)
 # Long blocks are at least so many characters; stop words are many or few from these shares on.
 LONG = 140
 MANY_STOP_WORDS, FEW_STOP_WORDS = 0.25, 0.10
@@ -65,7 +75,8 @@ MANY_LINKS = 0.5  # share of the characters
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|noscript|template|svg|math|iframe|object|canvas|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)
+      | <(?:svg|math)(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>
+      | <(?P<raw>script|style|noscript|template|svg|math|iframe|object|canvas|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
       | <[!?][^>]*+(?:>|\Z)
       | <(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
       | </?[a-z][^>]*+(?:>|\Z)""",
@@ -86,6 +97,14 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+def _names_furniture(value: str) -> bool:
+    """Whether a class, id or role says that an element is no text."""
+    first, *others = re.split("[-_]+", value)
+    return value in FURNITURE_NAMES or first in FURNITURE_NAMES and all(
+        part in PARTS or part in FURNITURE_NAMES or part.isdigit() or not part for part in others
+    )
+
+
 def _place(name: str, attributes: str, outer: str, final: bool) -> tuple[str, bool]:
     """Where the content of an element stands, and whether inner elements can't change that.
     Only the main part of a page may stand inside a form or an element named like furniture."""
@@ -94,7 +113,7 @@ def _place(name: str, attributes: str, outer: str, final: bool) -> tuple[str, bo
     if name in FURNITURE or name == "header" and outer != "article":
         return "furniture", True
     values = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split() if attributes else ()
-    named = any(v in FURNITURE_NAMES or v.replace("_", "-").split("-")[0] in FURNITURE_NAMES for v in values)
+    named = any(map(_names_furniture, values))
     if name in ("html", "body"):
         return outer, False
     if named or name == "form":
@@ -150,23 +169,25 @@ def _decided(page: list[Block]) -> list[bool | None]:
     many, few = 0, []  # characters of long blocks with many stop words; which long blocks have few
     for block in page:
         text, label = block.text, None
-        if block.place != "page":
-            label = block.place == "article"
-        elif block.linked > MANY_LINKS * len(text.replace(" ", "")):
+        if block.place == "furniture":
             label = False
+        elif block.linked > MANY_LINKS * len(text.replace(" ", "")):
+            label = None if block.place == "article" else False
         elif len(text) >= LONG:
             words = text.lower().split()
             share = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
             if share >= MANY_STOP_WORDS:
                 label = True
                 many += len(text)
-            elif share < FEW_STOP_WORDS:
+            elif share < FEW_STOP_WORDS and block.place == "page":
                 few.append(len(labels))
         labels.append(label)
     # Few stop words tell furniture only beside an article, or on a page mostly in a known language.
     known = any(block.place == "article" for block in page) or many > sum(len(page[k].text) for k in few)
     for k in few:
         labels[k] = not known
+    # Neighbours of an undecided block in an article can only be text.
+    labels = [True if label is None and block.place == "article" else label for label, block in zip(labels, page, strict=True)]
     return labels if True in labels else [label is None for label in labels]
 
 

@@ -19,10 +19,10 @@ ITEM = "what is the name of the tall bird that lives by the long river"
 
 
 def test_benchmark_windows_match_brute_force(spark, monkeypatch):
-    benchmark = [("q1", ITEM), ("q2", "Two words"), ("q3", "..."), ("q4", None), ("q5", ITEM.upper())]
+    benchmark = [("q1", ITEM), ("q2", "Two words"), ("q3", "..."), ("q4", None), ("q5", ITEM.upper()), (None, "a nameless item")]
     texts = [
         f"Before. {ITEM.title()}! After", " ".join(ITEM.split()[:9]), " ".join(ITEM.split()[2:13]) + " x",
-        "these two-words here", "nothing", "", None, "two", "é two words é",
+        "these two-words here", "nothing", "", None, "two", "é two words é", "A nameless item!", "A nameless item!",
     ]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, items string")
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -32,7 +32,7 @@ def test_benchmark_windows_match_brute_force(spark, monkeypatch):
         own = words(text)
         found = [(k, w, q) for w, q in windows for k in range(len(own)) if tuple(own[k : k + len(w)]) == w]
         inside = {k + j for k, w, _ in found for j in range(len(w))}
-        expected[i] = (len(own), len(inside), sorted({q for *_, q in found}))
+        expected[i] = (len(own), len(inside), sorted({q for *_, q in found if q}))
     table = spark.createDataFrame(benchmark, "item_id string, text string")
     for block in (1 << 25, 40):  # the second scans the benchmark in several passes
         monkeypatch.setattr("shopflow.llm.decontaminate.BLOCK_BYTES", block)
@@ -59,6 +59,9 @@ POLISH = (
         ("<nav><a>x</a></nav><article><h1>T</h1><p>one<script>'</p>'</script></p></article><footer>f</footer>", "T\none"),
         (f"<ul><li><a>Home</a></ul><div><h2>Boats</h2><p>{PROSE * 2}</p><p>Yes.</p></div><div class=comments><p>{PROSE * 2}</p></div>",
          f"Boats\n{(PROSE * 2).strip()}\nYes."),
+        ('<p>a</p><svg class="i"/><p>b</p><math x=\'/\'/>c<svg><text>no</text></svg>', "a\nb\nc"),
+        ("<math-renderer>a</math-renderer> <title-card>b</title-card> <object-view>c</object-view>", "a b c"),
+        ('<p class="social-science">a</p><p id="tags-of-war">b</p><p class="comment-list">c</p><p id="ads_2">d</p>', "a\nb"),
         ("<form><article>kept</article><label>name</label></form>", "kept"),
         ("<!-- open <p>never shown", ""),
         (f"<nav>Menu</nav><div><h1>Łódki</h1><p>{POLISH}</p><p>Tak.</p></div><footer>f</footer>", f"Łódki\n{POLISH}\nTak."),
@@ -101,7 +104,27 @@ def test_languages_and_rejection(spark):
     assert [got[k].lang_pred for k in (1, 2, 3, 4)] == ["de", "en", "und", "und"]
     assert [got[k].rejected for k in (1, 2, 3, 4, 5)] == [False, False, True, True, True]
     nothing = fit_languages(spark.createDataFrame([], "text string, lang string"))
-    assert identify_languages(spark.createDataFrame(odd, "doc_id long, text string"), nothing).first().lang_pred == "und"
+    got = identify_languages(spark.createDataFrame(odd, "doc_id long, text string"), nothing).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.rejected) for r in got] == [("und", k in (3, 4)) for k in (1, 2, 3, 4, 5)]
+
+
+# The last two are made up: letters at random, and a piece of a program.
+FOREIGN = [
+    "Il gatto dorme sul divano mentre la pioggia cade sulla città e i bambini giocano in casa con i loro amici",
+    "De kat slaapt op de bank terwijl de regen op de stad valt en de kinderen thuis spelen met hun vrienden",
+    POLISH,
+    "xqzjv kwpfh zzgtr bvnmq wplkj hgfds qazwsx edcrfv tgbyhn ujmikol plokmijn rvtcy ybunim okcpl wxesz drhtf gyjhu",
+    "def main(argv): for i in range(len(argv)): print(argv[i], file=sys.stderr); return 0 if x else None; class Foo(Bar)",
+]
+
+
+def test_foreign_and_senseless_texts_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = fit_languages(docs)
+    foreign = spark.createDataFrame(list(enumerate(FOREIGN)), "doc_id long, text string")
+    assert identify_languages(foreign, model).where("rejected").count() == len(FOREIGN)
+    known = identify_languages(docs.where("lang is not null and text rlike '[A-Za-z]'"), model)
+    assert known.where("rejected").count() == 0
 
 
 def test_importance_sample_draws_exactly_k_and_prefers_the_target(spark):
