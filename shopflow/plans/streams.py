@@ -7,17 +7,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators import quality, revenue, topics
-from shopflow.operators.activity import daily_store_metrics, product_event_counts
+from shopflow.operators.activity import daily_store_metrics, product_event_counts, product_event_counts_daily
 from shopflow.operators.prepare import parse_events
 from shopflow.operators.revenue import daily_revenue, parse_revenue_file
 from shopflow.plans import reports
+from shopflow.schema import MESSAGE_SCHEMA, PURCHASE, STAGE_TOPICS, UNIT_PRICE
 from shopflow.sources import files
 from shopflow.sources.messages import (
     decode_messages,
     encode_events,
     flagged_messages,
+    read_topic_stream,
     send_messages,
     undecodable_messages,
 )
@@ -35,6 +38,7 @@ from shopflow.workspace import run_folder, stored
 
 PRODUCT_COUNTS_SCHEMA = "product_id string, event_type string, count bigint"
 DAILY_REVENUE_SCHEMA = "date date, total_revenue double"
+DAILY_COUNTS_SCHEMA = "date date, product_id string, event_type string, count bigint"
 
 
 def _table_glob(tables_dir: str, name: str) -> str:
@@ -48,7 +52,15 @@ def _event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_file_stream(spark, _table_glob(tables_dir, "event_log"))
 
 
+def _broker(spark: SparkSession) -> str | None:
+    """The broker named by the setting spark.shopflow.bootstrap.servers, if any."""
+    return spark.conf.get("spark.shopflow.bootstrap.servers", None)
+
+
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage topics: live where a broker is named, else the messages stored in the folder."""
+    if broker := _broker(spark):
+        return read_topic_stream(spark, broker, list(STAGE_TOPICS.values()))
     return message_file_stream(spark, _table_glob(tables_dir, "event_messages"))
 
 
@@ -120,50 +132,61 @@ def snapshot_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_report(spark, f"{root}/daily_revenue", DAILY_REVENUE_SCHEMA)
 
 
-def archive_topics(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> list:
-    """Start archiving a message stream: events as JSON lines split by type, and
-    undecodable messages apart.  Each query checkpoints its offsets with its sink
-    log, so a restart neither loses nor repeats a message."""
-    return [
-        jobs.start_append(
-            files.by_type(decode_messages(messages)),
-            f"{out_dir}/archive",
-            f"{checkpoint_dir}/archive",
-            file_format="json",
-            partition_by=[files.ARCHIVE_FOLDER],
-            trigger=trigger,
-        ),
-        jobs.start_append(
-            undecodable_messages(messages), f"{out_dir}/quarantine", f"{checkpoint_dir}/quarantine", trigger=trigger
-        ),
-    ]
-
-
-def ingest(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> list:
-    """Start the ingestion queries on a message stream: the archive and its
-    quarantine, and the product count and daily revenue snapshots, each with a
-    checkpoint of its own."""
-    events = decode_messages(messages)
-    return archive_topics(messages, out_dir, checkpoint_dir, trigger) + [
-        jobs.start_snapshot(
-            product_event_counts(events),
-            jobs.overwrite_csv(f"{out_dir}/product_counts"),
-            f"{checkpoint_dir}/product_counts",
-            trigger,
-        ),
-        jobs.start_snapshot(
-            daily_revenue(parse_events(events)),
-            jobs.overwrite_csv(f"{out_dir}/daily_revenue", ["date"]),
-            f"{checkpoint_dir}/daily_revenue",
-            trigger,
-        ),
-    ]
+def _archive_batch(flagged: DataFrame, batch: int, out_dir: str) -> DataFrame:
+    """Write one batch of flagged messages to the archive and the quarantine; return its events.
+    Files lie in folders named by the batch, so a repeated batch replaces its own."""
+    events = flagged.where("reason IS NULL")
+    (
+        files.by_type(events)
+        .withColumn("batch", F.lit(batch))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(files.ARCHIVE_FOLDER, "batch")
+        .json(f"{out_dir}/archive")
+    )
+    rejected = flagged.where("reason IS NOT NULL").select(*MESSAGE_SCHEMA.names, "reason")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch}")
+    return events
+
+
+def _count_batch(events: DataFrame, batch: int, out_dir: str) -> None:
+    """Add a batch's events to the daily counts, then renew the two snapshots from these."""
+    spark, counts = events.sparkSession, f"{out_dir}/daily_counts"
+    product_event_counts_daily(parse_events(events)).write.mode("overwrite").parquet(f"{counts}/batch={batch}")
+    # A batch that stopped midway and was never repeated can only be a later one.
+    known = spark.read.schema(f"{DAILY_COUNTS_SCHEMA}, batch bigint").parquet(counts).where(F.col("batch") <= batch)
+    products = known.groupBy("product_id", "event_type").agg(F.sum("count").alias("count"))
+    jobs.overwrite_csv(f"{out_dir}/product_counts")(products, batch)
+    bought = known.where((F.col("event_type") == PURCHASE) & F.col("date").isNotNull())
+    revenue_by_day = bought.groupBy("date").agg((F.sum("count") * UNIT_PRICE).alias("total_revenue"))
+    jobs.overwrite_csv(f"{out_dir}/daily_revenue", ["date"])(revenue_by_day, batch)
+
+
+def ingest(
+    messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None, snapshots: bool = True
+) -> StreamingQuery:
+    """Start ingesting a message stream: every batch is decoded once and feeds the archive (JSON
+    lines by event type), the quarantine of undecodable messages and, with ``snapshots``, the
+    daily counts behind the CSV files of product counts and daily revenue.
+
+    A batch that stopped between two outputs is repeated from the checkpoint and replaces what
+    it had written, so no message is lost or counted twice."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        flagged = flagged_messages(batch).persist()
+        events = _archive_batch(flagged, number, out_dir)
+        if snapshots:
+            _count_batch(events, number, out_dir)
+        flagged.unpersist()
+
+    return jobs.start_batches(messages, write, checkpoint_dir, trigger)
 
 
 def clickstream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the topic backlog as a stream and return the archive it wrote."""
-    root = run_folder(spark, "clickstream_ingest")
-    jobs.run(*ingest(_message_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    """Ingest the topics as a stream and return the archive it wrote.  With the setting
+    spark.shopflow.ingest.folder, every run goes on where the last one stopped."""
+    root = spark.conf.get("spark.shopflow.ingest.folder", None) or run_folder(spark, "clickstream_ingest")
+    jobs.run(ingest(_message_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
     return files.read_archive(spark, f"{root}/out/archive")
 
 
@@ -171,13 +194,26 @@ def topics_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the topics, compute the store's reports from that archive alone, and
     return its summary by product, location and device."""
     root = run_folder(spark, "topics_to_reports")
-    jobs.run(*archive_topics(_message_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    jobs.run(ingest(_message_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", snapshots=False))
     return reports.store_reports(spark, files.read_archive(spark, f"{root}/out/archive"), f"{root}/reports")["summary"]
 
 
 def forward_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route every message to the topic of its event's type or the dead-letter topic."""
-    return _appended(spark, "forward_topic_messages", topics.route_messages(_message_stream(spark, tables_dir)))
+    """Route every message to the topic of its event's type or the dead-letter topic, and
+    return the routed messages.  Where a broker is named they are sent to it as well; after a
+    stop the last batch may be sent again, but none is skipped."""
+    root, broker = run_folder(spark, "forward_topic_messages"), _broker(spark)
+
+    def forward(batch: DataFrame, number: int) -> None:
+        folder = f"{root}/output/batch={number}"
+        batch.write.mode("overwrite").parquet(folder)
+        if broker:
+            routed = spark.read.schema(batch.schema).parquet(folder)
+            send_messages(routed.select(F.col("target_topic").alias("topic"), "value"), broker, folder)
+
+    routed = topics.route_messages(_message_stream(spark, tables_dir))
+    jobs.run(jobs.start_batches(routed, forward, f"{root}/checkpoint"))
+    return spark.read.schema(routed.schema).parquet(f"{root}/output").select(routed.columns)
 
 
 def stream_cart_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +231,7 @@ def publish_events_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages are stored as files by topic."""
     events = encode_events(read_event_log(spark, tables_dir))
     folder = f"{run_folder(spark, 'publish_events_to_topics')}/topics"
-    broker = spark.conf.get("spark.shopflow.bootstrap.servers", None)
+    broker = _broker(spark)
     send_messages(events, broker, folder)
     return events if broker else spark.read.schema(events.schema).parquet(folder).select(events.columns)
 

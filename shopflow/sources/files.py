@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.revenue import parse_revenue_file
-from shopflow.schema import EVENT_COLUMNS, RAW_EVENT_SCHEMA, REVENUE_TEXT_SCHEMA
+from shopflow.schema import EVENT_COLUMNS, RAW_EVENT_SCHEMA, REVENUE_TEXT_SCHEMA, STAGES
 
 # CSV options that keep text byte for byte: quotes doubled inside quoted
 # values, surrounding spaces kept, records may span lines.
@@ -44,8 +44,19 @@ def by_type(events: DataFrame) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive written by ``archive_events``, every field as it was."""
-    return read_events_json(spark, path)
+    """The archive written by ``archive_events``, every field as it was.
+
+    A report that asks for one stage (``event_type = 'purchase'``) opens only the folder of
+    that stage: Spark carries the condition over to the folder names."""
+    lines = spark.read.schema(RAW_EVENT_SCHEMA).json(path)
+    if dict(lines.dtypes).get(ARCHIVE_FOLDER) != "string":
+        return lines.select(*EVENT_COLUMNS)  # not split by type
+    folder, event_type = F.col(ARCHIVE_FOLDER), F.col("event_type")
+    stages = lines.where(folder.isin(*STAGES) & (folder == event_type))
+    others = lines.where(folder.isNull() | ~folder.isin(*STAGES))
+    for stage in STAGES:  # in a form that Spark can tell to be false for a report on one stage
+        others = others.where(~event_type.eqNullSafe(stage))
+    return stages.unionByName(others).select(*EVENT_COLUMNS)
 
 
 def export_events_csv(events: DataFrame, path: str) -> None:

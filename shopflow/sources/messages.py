@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.schema import EVENT_COLUMNS, PUBLISH_TOPIC_FORMAT, RAW_EVENT_SCHEMA, STAGES
 
@@ -25,13 +24,22 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
 }
-# Spark reads a JSON number into text by its value, 1.50 as 1.5.  Numbers with a fraction
-# or exponent are therefore quoted first, where they are values of the object itself.
-_HAS_FRACTION = r":\s*-?\d+[.eE]"
-_NUMBER = (
-    r'((?:^\s*+\{|\G(?!^))(?:[^"{}\[\]\d-]|"(?:[^"\\]|\\.)*+")*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}])"
-)
+# Spark writes some values into text anew: 1.50 as 1.5, -0 as 0, objects and lists without
+# their spaces.  Where a message may have such a value, its values are cut out by position.
+_REWRITTEN = r'"\s*+:\s*+(?:-0|-?\d+[.eE]|[\[{])'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Values may be nested so deep; deeper ones stay as Spark writes them.
+NESTING = 20
+
+
+def _nested(depth: int) -> str:
+    """An object or a list with others inside, up to ``depth`` levels."""
+    inner = f"{_STRING}|{_nested(depth - 1)}" if depth > 1 else _STRING
+    return rf'[\[{{][^"\[\]{{}}]*+(?:(?:{inner})[^"\[\]{{}}]*+)*+[\]}}]'
+
+
+# A key of the payload itself and its value.
+_PAIR = rf"(?s)(?:^\s*+\{{|\G(?!^)\s*+,)\s*+({_STRING})\s*+:\s*+({_STRING}|{_nested(NESTING)}|[^\s,}}\]]++)"
 # JSON white space, allowed around the object.
 _JSON_SPACE = " \t\n\r"
 
@@ -40,19 +48,28 @@ META_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "kafka_time")
 
 def _parsed_payloads(messages: DataFrame) -> DataFrame:
     """Messages with the payload parsed once: ``_json`` (the payload and the end
-    mark, or null), ``_utf8`` (valid UTF-8) and ``_object`` (starts as an object)."""
+    mark, or null), ``_utf8`` (valid UTF-8), ``_object`` (starts as an object) and
+    ``_written`` (keys and values as written, where Spark may write them anew)."""
     text = F.col("value").cast("string")
-    as_written = F.when(text.rlike(_HAS_FRACTION), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
+    keys, values = (F.regexp_extract_all(text, F.lit(_PAIR), F.lit(part)) for part in (1, 2))
     return messages.select(
         "*",
         F.from_json(
-            F.concat(F.lit("["), as_written, F.lit(f',{{"{_END}":""}}]')), _DECODE_SCHEMA, _STRICT_JSON
+            F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]')), _DECODE_SCHEMA, _STRICT_JSON
         ).alias("_json"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"),
         F.coalesce(F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{"), F.lit(False)).alias("_object"),
+        F.when(text.rlike(_REWRITTEN), F.arrays_zip(keys.alias("key"), values.alias("value"))).alias("_written"),
     )
 
 
+def _field(name: str, parsed: Column) -> Column:
+    """A field as written: ``parsed`` if it is a string or null, else its text in the payload."""
+    pairs = F.filter("_written", lambda pair: pair["key"] == F.lit(f'"{name}"'))
+    value = F.try_element_at(pairs, F.lit(-1))["value"]  # of a repeated key, the last value counts
+    return F.when(parsed.isNotNull() & ~value.startswith('"'), value).otherwise(parsed).alias(name)
+
+
 def _decodable() -> Column:
     payload, end = F.get("_json", F.lit(0)), F.get("_json", F.lit(1))
     whole = (F.size("_json") == 2) & payload.isNotNull() & payload[_END].isNull() & end[_END].isNotNull()
@@ -69,7 +86,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     meta = [c for c in META_COLUMNS if c in messages.columns]
     parsed = _parsed_payloads(messages)
     kept = F.filter("_json", lambda j: _decodable() & j[_END].isNull())
-    return parsed.select(*meta, F.inline(kept)).select(*meta, *EVENT_COLUMNS)
+    found = parsed.select(*meta, "_written", F.inline(kept))
+    return found.select(*meta, *[_field(c, F.col(c)) for c in EVENT_COLUMNS])
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
@@ -89,7 +107,7 @@ def flagged_messages(messages: DataFrame) -> DataFrame:
     why = F.when(~F.col("_utf8"), F.lit("invalid_utf8")).otherwise(F.lit("not_json_object"))
     return _parsed_payloads(messages).select(
         *messages.columns,
-        *[F.when(_decodable(), payload[c]).alias(c) for c in EVENT_COLUMNS],
+        *[_field(c, F.when(_decodable(), payload[c])) for c in EVENT_COLUMNS],
         F.when(~_decodable(), why).alias("reason"),
     )
 
@@ -114,18 +132,6 @@ def send_messages(messages: DataFrame, bootstrap_servers: str | None, folder: st
         messages.write.mode("append").partitionBy("topic").parquet(folder)
 
 
-def forward_routed(routed: DataFrame, bootstrap_servers: str, checkpoint: str) -> StreamingQuery:
-    """Start sending a stream of routed messages to their target topics.  After a stop
-    it goes on from its checkpoint; the last batch may be sent again, none is skipped."""
-    return (
-        routed.select(F.col("target_topic").alias("topic"), "value")
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
-
-
 def read_topic_stream(
     spark: SparkSession, bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest"
 ) -> DataFrame:

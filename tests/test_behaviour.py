@@ -98,6 +98,10 @@ def test_numbers_stay_as_written(spark):
         '{"user_id": 1.50, "product_id":"a: 2.50", "device": -1E+2}': ("1.50", "a: 2.50", "-1E+2"),
         '{"user_id": 12, "x": 3.10, "product_id": null, "device": true}': ("12", None, "true"),
         '{"user_id": "q\\"1.0,", "device":0.10}': ('q"1.0,', None, "0.10"),
+        '{"x": {"deep": 1.5, "user_id": 7.0}, "product_id": 2.50, "device": -0}': (None, "2.50", "-0"),
+        '{"user_id": { "a" : [1.50, "}\\\\", {}]}, "product_id": [ 1, -0 ], "device": 12345678901234567890.10}':
+            ('{ "a" : [1.50, "}\\\\", {}]}', "[ 1, -0 ]", "12345678901234567890.10"),
+        '{"user_id": 1.0, "user_id": "last", "product_id": "first", "product_id": 2.0}': ("last", "2.0", None),
         '{"user_id": 01.5}': None,
         '{"user_id": 1.}': None,
         '{"user_id": 1.5 2}': None,

@@ -3,10 +3,15 @@ checkpoints, end equal to the batch answers."""
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from shopflow.operators import activity, prepare, revenue
+from shopflow.plans import streams
 from shopflow.plans.streams import ingest
 from shopflow.schema import RAW_EVENT_SCHEMA
 from shopflow.sources import files
+from shopflow.sources.messages import decode_messages
 from shopflow.streaming import jobs
 from shopflow.streaming.sources import event_file_stream, message_file_stream
 from tests.fixtures import EDGE_ROWS
@@ -62,9 +67,7 @@ def test_ingest_restarts_without_loss_or_repeats(spark, scratch, sf001):
     for part in parts:
         part.write.mode("append").parquet(src)
         stream = message_file_stream(spark, src)
-        jobs.run(*ingest(stream, f"{scratch}/out", f"{scratch}/ck"))
-    from shopflow.sources.messages import decode_messages
-
+        jobs.run(ingest(stream, f"{scratch}/out", f"{scratch}/ck"))
     decoded = decode_messages(messages).select(*[f.name for f in RAW_EVENT_SCHEMA.fields])
     archived = files.read_archive(spark, f"{scratch}/out/archive")
     assert archived.exceptAll(decoded).count() == 0
@@ -74,3 +77,48 @@ def test_ingest_restarts_without_loss_or_repeats(spark, scratch, sf001):
     rev = files.read_report(spark, f"{scratch}/out/daily_revenue", "date date, total_revenue double").collect()
     assert [r.date for r in rev] == sorted(r.date for r in rev)
     assert sorted(rev) == sorted(revenue.daily_revenue(prepare.parse_events(decoded)).collect())
+
+
+def test_a_batch_that_stopped_between_two_outputs_is_repeated(spark, scratch, sf001, monkeypatch):
+    source, out, checkpoint = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    messages = spark.read.parquet(f"{sf001}/event_messages.parquet")
+    halves = messages.randomSplit([1.0, 1.0], seed=3)
+    halves[0].write.parquet(source)
+    jobs.run(streams.ingest(message_file_stream(spark, source), out, checkpoint))
+    halves[1].write.mode("append").parquet(source)
+    with monkeypatch.context() as broken:
+        broken.setattr(streams, "_count_batch", lambda *_: 1 / 0)  # the archive is written, the counts are not
+        with pytest.raises(Exception, match="division by zero"):
+            jobs.run(streams.ingest(message_file_stream(spark, source), out, checkpoint))
+    jobs.run(streams.ingest(message_file_stream(spark, source), out, checkpoint))
+    decoded = decode_messages(messages).select(*RAW_EVENT_SCHEMA.names)
+    archived = files.read_archive(spark, f"{out}/archive")
+    assert archived.count() == decoded.count() and archived.exceptAll(decoded).count() == 0
+    counts = files.read_report(spark, f"{out}/product_counts", "product_id string, event_type string, count bigint")
+    assert sorted(counts.collect(), key=repr) == sorted(activity.product_event_counts(decoded).collect(), key=repr)
+
+
+def test_topics_are_read_from_and_sent_to_a_named_broker(spark, scratch, sf001, monkeypatch):
+    """No broker is needed: the two functions that talk to it are replaced."""
+    sent = []
+    monkeypatch.setattr(streams, "read_topic_stream", lambda spark, broker, topics: message_file_stream(spark, f"{sf001}/event_messages.parque[t]"))
+    monkeypatch.setattr(streams, "send_messages", lambda rows, broker, folder: sent.append((broker, sorted(rows.groupBy("topic").count().collect()))))
+    spark.conf.set("spark.shopflow.bootstrap.servers", "broker:9092")
+    try:
+        routed = streams.forward_topic_messages(spark, "no such folder")
+        assert sent == [("broker:9092", sorted(routed.groupBy("target_topic").count().collect()))]
+    finally:
+        spark.conf.unset("spark.shopflow.bootstrap.servers")
+
+
+def test_a_report_on_one_stage_opens_one_folder_of_the_archive(spark, scratch):
+    odd = [("x1", None, "U1", kind, "P1", None, None) for kind in (None, "", "Purchase", " purchase", "a/b=c", "5")]
+    files.archive_events(spark.createDataFrame(EDGE_ROWS + odd, RAW_EVENT_SCHEMA), f"{scratch}/archive")
+    archive = files.read_archive(spark, f"{scratch}/archive")
+    assert sorted(archive.collect(), key=repr) == sorted(map(tuple, EDGE_ROWS + odd), key=repr)
+    report = archive.where("event_type = 'purchase'")
+    read = {r.f for r in report.select(F.input_file_name().alias("f")).distinct().collect()}
+    assert report.count() == 4 and all("/type=purchase/" in f for f in read)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Scan json" in line]
+    assert len(scans) == 1 and "type#" in scans[0].split("PartitionFilters:")[1] and "= purchase" in scans[0].split("PartitionFilters:")[1]
