@@ -14,13 +14,13 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import batch, streams
+from shopflow.plans import archive, batch, streams
 
 
 def available_jobs() -> dict:
-    """Every public job of ``plans.batch`` and ``plans.streams`` taking (spark, tables_dir)."""
+    """Every public job of ``plans`` taking (spark, tables_dir)."""
     jobs = {}
-    for module in (batch, streams):
+    for module in (archive, batch, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -23,6 +23,7 @@ from shopflow.operators import (
     retention,
     revenue,
     sessions,
+    shoppers,
     topics,
 )
 from shopflow.sources import messages as codec
@@ -428,6 +429,16 @@ def product_demand_forecast(
     return demand.product_demand_forecast(_parsed(spark, tables_dir), first_date)
 
 
+def purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases by the device of the last view before them and the device that closed them."""
+    return shoppers.purchase_attribution(_parsed(spark, tables_dir))
+
+
+def message_format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that topic messages carry, with value types and when they were seen."""
+    return topics.message_format_report(read_event_messages(spark, tables_dir))
+
+
 def crawler_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose behaviour marks them as crawlers, with the reasons."""
     return crawlers.crawler_users(_parsed(spark, tables_dir))

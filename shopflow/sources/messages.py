@@ -112,6 +112,24 @@ def flagged_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def payload_values(messages: DataFrame) -> DataFrame:
+    """(topic, kafka_time, key, type) for every key of every decodable payload, its JSON type
+    being that of the key's last value.  Keys are compared after resolving escapes."""
+    text = F.col("value").cast("string")
+    keys, values = (F.regexp_extract_all(text, F.lit(_PAIR), F.lit(part)) for part in (1, 2))
+    plain = F.transform(keys, lambda k: F.when(k.contains("\\"), F.from_json(F.concat(F.lit("["), k, F.lit("]")), "array<string>")[0]).otherwise(F.substring(k, F.lit(2), F.length(k) - 2)))
+    first = F.substring("pair.value", 1, 1)
+    kind = (
+        F.when(first == '"', "string").when(first == "{", "object").when(first == "[", "array")
+        .when(first == "n", "null").when(first.isin("t", "f"), "boolean").otherwise("number")
+    )
+    read = _parsed_payloads(messages).where(_decodable()).select("topic", "kafka_time", plain.alias("keys"), values.alias("values"))
+    last = F.filter(F.arrays_zip(F.col("keys").alias("key"), F.col("values").alias("value"), F.sequence(F.lit(1), F.size("keys")).alias("at")),
+                    lambda pair: ~F.array_contains(F.slice("keys", pair["at"] + 1, F.size("keys")), pair["key"]))
+    pairs = read.where(F.size("keys") > 0).select("topic", "kafka_time", F.explode(last).alias("pair"))
+    return pairs.select("topic", "kafka_time", F.col("pair.key").alias("key"), kind.alias("type"))
+
+
 def encode_events(events: DataFrame, topic_format: str = PUBLISH_TOPIC_FORMAT) -> DataFrame:
     """(topic, value) per stage event: the topic of its type and a JSON object
     with exactly the seven fields, null fields written as JSON null.  Events of

@@ -21,9 +21,10 @@ from shopflow.operators import (
     retention,
     revenue,
     sessions,
+    shoppers,
     topics,
 )
-from shopflow.plans import batch, streams
+from shopflow.plans import archive, batch, streams
 from shopflow.sources import messages
 
 TABLES = ["event_log", "event_messages", "consumer_offsets", "revenue_snapshot"]
@@ -105,6 +106,11 @@ CASES = [
     (batch.session_funnel, sessions.SESSION_FUNNEL_SQL),
     (batch.session_paths, sessions.SESSION_PATHS_SQL),
     (batch.trending_products, demand.TRENDING_PRODUCTS_SQL),
+    (archive.changed_daily_figures, topics.CHANGED_DAILY_FIGURES_SQL),
+    (archive.erase_shoppers, topics.ARCHIVE_WITHOUT_SHOPPER_SQL),
+    (archive.shopper_profiles, shoppers.SHOPPER_PROFILES_SQL),
+    (batch.purchase_attribution, shoppers.PURCHASE_ATTRIBUTION_SQL),
+    (batch.message_format_report, topics.MESSAGE_FORMAT_REPORT_SQL),
     (streams.event_analysis_report, activity.TOP_VIEWED_BY_LOCATION_SQL),
     (streams.product_conversion_report, conversion.PRODUCT_CONVERSION_SQL),
     (streams.product_insights_report, conversion.VIEWED_NEVER_PURCHASED_SQL),
