@@ -5,6 +5,8 @@ and returns what was written, read back."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,7 @@ from shopflow.sources.messages import (
     send_messages,
     undecodable_messages,
 )
+from shopflow.sources.parts import append_to_parts, parts_of, read_parts, write_parts
 from shopflow.sources.tables import (
     read_consumer_offsets,
     read_event_log,
@@ -31,11 +34,12 @@ from shopflow.sources.tables import (
     read_revenue_snapshot,
     table_path,
 )
-from shopflow.sources.versions import current_version, replace_version
+from shopflow.sources.versions import complete_versions, current_version, replace_version
 from shopflow.streaming import jobs
 from shopflow.streaming.sources import event_file_stream, message_file_stream
 from shopflow.workspace import run_folder, stored
 
+PRODUCT_KEY = ["product_id", "event_type"]
 PRODUCT_COUNTS_SCHEMA = "product_id string, event_type string, count bigint"
 DAILY_REVENUE_SCHEMA = "date date, total_revenue double"
 DAILY_COUNTS_SCHEMA = "date date, product_id string, event_type string, count bigint"
@@ -70,6 +74,12 @@ def _snapshot(spark: SparkSession, job: str, aggregate: DataFrame) -> DataFrame:
     return spark.read.parquet(f"{root}/snapshot")
 
 
+def _running(spark: SparkSession, root: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
+    """The aggregate's rows after the stream has been read, each batch having written only what it changed."""
+    jobs.run(jobs.start_changes(aggregate, f"{root}/changes", f"{root}/checkpoint"))
+    return jobs.latest(spark.read.parquet(f"{root}/changes"), keys)
+
+
 def _appended(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
     root = run_folder(spark, job)
     jobs.run(jobs.start_append(rows, f"{root}/output", f"{root}/checkpoint"))
@@ -79,7 +89,8 @@ def _appended(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
 # Streams over the archive
 def stream_product_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running events per product and type over the archive read as a file stream."""
-    return _snapshot(spark, "stream_product_event_counts", jobs.stream_product_event_counts(_event_stream(spark, tables_dir)))
+    counts = jobs.stream_product_event_counts(_event_stream(spark, tables_dir))
+    return _running(spark, run_folder(spark, "stream_product_event_counts"), counts, PRODUCT_KEY)
 
 
 def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +129,7 @@ def snapshot_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running product counts from the topic stream, written as a CSV snapshot."""
     root = run_folder(spark, "snapshot_product_counts")
     counts = product_event_counts(decode_messages(_message_stream(spark, tables_dir)))
-    jobs.run(jobs.start_snapshot(counts, jobs.overwrite_csv(f"{root}/product_counts"), f"{root}/checkpoint"))
+    files.write_report(_running(spark, root, counts, PRODUCT_KEY), f"{root}/product_counts")
     return files.read_report(spark, f"{root}/product_counts", PRODUCT_COUNTS_SCHEMA)
 
 
@@ -219,8 +230,9 @@ def forward_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_cart_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products left in a cart for an hour.  State is one row per carted or bought
     product of a user, so a purchase withdraws its reminder however late it arrives."""
+    states = topics.cart_states(_message_stream(spark, tables_dir))
     return topics.cart_reminders(
-        _snapshot(spark, "stream_cart_reminders", topics.cart_states(_message_stream(spark, tables_dir)))
+        _running(spark, run_folder(spark, "stream_cart_reminders"), states, ["user_id", "product_id"])
     )
 
 
@@ -319,34 +331,56 @@ def resume_from_committed_offsets(spark: SparkSession, tables_dir: str, group: s
     return pending
 
 
+def _set_aside(messages: DataFrame, path: str) -> DataFrame:
+    """Write undecodable messages and those without a transaction id to ``path``; return the events of the rest."""
+    flagged = stored(flagged_messages(messages), "merge")
+    reason = F.coalesce("reason", F.lit("no_transaction_id")).alias("reason")
+    rejected = flagged.where("transaction_id IS NULL").select(*messages.columns, reason)
+    rejected.write.mode("overwrite").parquet(path)
+    return flagged.where("reason IS NULL")
+
+
 def merge_into_archive(
     spark: SparkSession, archive: DataFrame, messages: DataFrame, archive_root: str, set_aside_path: str
 ) -> DataFrame:
     """Merge the decoded messages into the archive and set aside undecodable messages
     and those without a transaction id.  The merged archive becomes the current
     version of ``archive_root`` only once it is complete."""
-    flagged = stored(flagged_messages(messages), "merge")
-    decoded = flagged.where("reason IS NULL")
-    reason = F.coalesce("reason", F.lit("no_transaction_id")).alias("reason")
-    rejected = flagged.where("transaction_id IS NULL").select(*messages.columns, reason)
-    rejected.write.mode("overwrite").parquet(set_aside_path)
-    merged = topics.merge_messages_into_archive(archive, decoded)
-    return spark.read.parquet(replace_version(spark, archive_root, merged.write.parquet))
+    merged = topics.merge_messages_into_archive(archive, _set_aside(messages, set_aside_path))
+    return read_parts(spark, replace_version(spark, archive_root, lambda folder: write_parts(merged, folder)))
+
+
+def extend_archive(spark: SparkSession, messages: DataFrame, archive_root: str, set_aside_path: str) -> DataFrame:
+    """Add the events that are new to the archive ``merge_into_archive`` wrote, and return it whole.
+
+    An archived row always stays as it is, so only ids are compared, and only in the parts that the
+    messages fall into.  If a run stops while its files are put in place, readers may see some of its
+    events; running it again adds the others.  One job at a time may write to an archive."""
+    decoded = _set_aside(messages, set_aside_path)
+    path = current_version(spark, archive_root)
+    known, parts = parts_of(decoded.where("transaction_id IS NOT NULL"), path)
+    append_to_parts(topics.new_events(known, decoded), path, parts)
+    return read_parts(spark, path)
+
+
+def _merged_archive(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, str]:
+    """The archive with the events of the topics, and the folder the job keeps its tables in.  Where
+    the setting spark.shopflow.archive.folder names one, a merged archive found there is extended."""
+    root = spark.conf.get("spark.shopflow.archive.folder", None) or run_folder(spark, job)
+    messages, aside = read_event_messages(spark, tables_dir), f"{root}/set_aside/{uuid.uuid4().hex}"
+    if complete_versions(spark, f"{root}/archive"):
+        return extend_archive(spark, messages, f"{root}/archive", aside), root
+    return merge_into_archive(spark, read_event_log(spark, tables_dir), messages, f"{root}/archive", aside), root
 
 
 def merge_messages_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the archive by one that also holds the events of the topics."""
-    root = run_folder(spark, "merge_messages_into_archive")
-    log, messages = read_event_log(spark, tables_dir), read_event_messages(spark, tables_dir)
-    merge_into_archive(spark, log, messages, f"{root}/archive", f"{root}/set_aside")
-    return spark.read.parquet(current_version(spark, f"{root}/archive"))
+    """Bring the archive up to date with the events of the topics."""
+    return _merged_archive(spark, tables_dir, "merge_messages_into_archive")[0]
 
 
 def refresh_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the topics into the archive, then replace the daily store figures."""
-    root = run_folder(spark, "refresh_daily_metrics")
-    log, messages = read_event_log(spark, tables_dir), read_event_messages(spark, tables_dir)
-    archive = merge_into_archive(spark, log, messages, f"{root}/archive", f"{root}/set_aside")
+    archive, root = _merged_archive(spark, tables_dir, "refresh_daily_metrics")
     metrics = daily_store_metrics(parse_events(archive.where("transaction_id IS NOT NULL")))
     return spark.read.parquet(replace_version(spark, f"{root}/daily_metrics", metrics.write.parquet))
 

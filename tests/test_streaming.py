@@ -60,6 +60,19 @@ def test_running_counts_and_histories_equal_batch(spark, scratch):
     assert approx == {"view": 3.0, "add_to_cart": 2.0, "purchase": 3.0}
 
 
+def test_a_batch_writes_only_the_counts_it_changed(spark, scratch):
+    source, changes = f"{scratch}/in", f"{scratch}/changes"
+    steps = [EDGE_ROWS, [("t13", None, "U9", "view", "P00001", None, None), ("t14", None, "U9", None, None, None, None)], []]
+    for rows in steps:
+        _append_file(spark, source, rows)
+        jobs.run(jobs.start_changes(jobs.stream_product_event_counts(event_file_stream(spark, source)), changes, f"{scratch}/ck"))
+    written = spark.read.parquet(changes)
+    assert {tuple(r) for r in written.where("batch = 1").drop("batch").collect()} == {("P00001", "view", 2), (None, None, 1)}
+    raw = spark.createDataFrame(sum(steps, []), RAW_EVENT_SCHEMA)
+    found = jobs.latest(written, ["product_id", "event_type"])
+    assert sorted(found.collect(), key=repr) == sorted(activity.product_event_counts(raw).collect(), key=repr)
+
+
 def test_ingest_restarts_without_loss_or_repeats(spark, scratch, sf001):
     messages = spark.read.parquet(f"{sf001}/event_messages.parquet")
     parts = messages.randomSplit([1.0, 1.0, 1.0], seed=7)
