@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators import quality, revenue, topics
-from shopflow.operators.activity import daily_store_metrics, product_event_counts, product_event_counts_daily
+from shopflow.operators.activity import (
+    daily_store_metrics,
+    product_event_counts,
+    product_event_counts_daily,
+    user_histories,
+)
 from shopflow.operators.prepare import parse_events
 from shopflow.operators.revenue import daily_revenue, parse_revenue_file
 from shopflow.plans import reports
-from shopflow.schema import MESSAGE_SCHEMA, PURCHASE, STAGE_TOPICS, UNIT_PRICE
+from shopflow.schema import MESSAGE_SCHEMA, PARSED_EVENT_SCHEMA, PURCHASE, STAGE_TOPICS, UNIT_PRICE
 from shopflow.sources import files
 from shopflow.sources.messages import (
     decode_messages,
@@ -99,8 +104,10 @@ def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_user_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running per-user event lists over the archive stream."""
-    return _snapshot(spark, "stream_user_histories", jobs.stream_user_histories(_event_stream(spark, tables_dir)))
+    """Per-user event lists over the archive stream, from events stored by user."""
+    root = run_folder(spark, "stream_user_histories")
+    jobs.run(jobs.start_user_events(_event_stream(spark, tables_dir), f"{root}/events", f"{root}/checkpoint"))
+    return user_histories(spark.read.schema(PARSED_EVENT_SCHEMA).parquet(f"{root}/events"))
 
 
 def stream_approx_funnel_users(spark: SparkSession, tables_dir: str) -> DataFrame:

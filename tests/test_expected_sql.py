@@ -107,6 +107,7 @@ CASES = [
     (batch.session_paths, sessions.SESSION_PATHS_SQL),
     (batch.trending_products, demand.TRENDING_PRODUCTS_SQL),
     (archive.changed_daily_figures, topics.CHANGED_DAILY_FIGURES_SQL),
+    (archive.events_by_user, prepare.PARSED_EVENTS_SQL),
     (archive.erase_shoppers, topics.ARCHIVE_WITHOUT_SHOPPER_SQL),
     (archive.shopper_profiles, shoppers.SHOPPER_PROFILES_SQL),
     (batch.purchase_attribution, shoppers.PURCHASE_ATTRIBUTION_SQL),

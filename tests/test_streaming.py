@@ -49,12 +49,12 @@ def test_running_counts_and_histories_equal_batch(spark, scratch):
     for i in range(0, 12, 4):
         _append_file(spark, src, EDGE_ROWS[i : i + 4])
         _drain(spark, jobs.stream_product_event_counts, src, f"{scratch}/pc", f"{scratch}/ck_pc")
-        _drain(spark, jobs.stream_user_histories, src, f"{scratch}/uh", f"{scratch}/ck_uh")
+        jobs.run(jobs.start_user_events(event_file_stream(spark, src), f"{scratch}/uh", f"{scratch}/ck_uh"))
         _drain(spark, jobs.stream_approx_funnel_users, src, f"{scratch}/af", f"{scratch}/ck_af")
     raw = spark.createDataFrame(EDGE_ROWS, RAW_EVENT_SCHEMA)
     assert sorted(spark.read.parquet(f"{scratch}/pc").collect()) == sorted(activity.product_event_counts(raw).collect())
     batch_hist = {r.user_id: r.events for r in activity.user_histories(prepare.parse_events(raw)).collect()}
-    stream_hist = {r.user_id: r.events for r in spark.read.parquet(f"{scratch}/uh").collect()}
+    stream_hist = {r.user_id: r.events for r in activity.user_histories(spark.read.parquet(f"{scratch}/uh")).collect()}
     assert stream_hist == batch_hist
     approx = {r.event_type: r.unique_users for r in spark.read.parquet(f"{scratch}/af").collect()}
     assert approx == {"view": 3.0, "add_to_cart": 2.0, "purchase": 3.0}
