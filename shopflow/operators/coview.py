@@ -25,6 +25,8 @@ from shopflow.schema import VIEW
 MIN_USERS = 3
 # Baskets with more distinct products than this are probed, not expanded.
 HEAVY_BASKET = 200
+# Two blocks of this many products make at most a million pairs.
+BLOCK = 1000
 
 
 def view_baskets(events: DataFrame) -> DataFrame:
@@ -41,12 +43,19 @@ def view_baskets(events: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_in(baskets: DataFrame) -> DataFrame:
-    """(user_id, product_a, product_b) for pairs inside the given baskets."""
-    a = baskets.select("user_id", "date", F.col("product_id").alias("product_a"))
-    b = baskets.select("user_id", "date", F.col("product_id").alias("product_b"))
+def _pairs_in(baskets: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(user_id, product_a, product_b) for pairs inside the given baskets.
+
+    The products of a large basket are dealt to blocks of about ``block`` products, and each two
+    blocks meet in a task of their own, so that the pairs of one basket are spread as well."""
+    key = ["user_id", "date"]
+    sizes = baskets.groupBy(*key).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > block)
+    dealt = baskets.join(sizes, key, "left").withColumn("blocks", F.coalesce(F.ceil(F.col("size") / block), F.lit(1)))
+    own, every = F.pmod(F.xxhash64("product_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    a = dealt.select(*key, F.col("product_id").alias("product_a"), own.alias("block_a"), every.alias("block_b"))
+    b = dealt.select(*key, F.col("product_id").alias("product_b"), own.alias("block_b"), every.alias("block_a"))
     return (
-        a.join(b, ["user_id", "date"])
+        a.join(b, [*key, "block_a", "block_b"])
         .where(F.col("product_a") < F.col("product_b"))
         .select("user_id", "product_a", "product_b")
     )

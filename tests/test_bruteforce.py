@@ -207,3 +207,12 @@ def test_heavy_hitter_summary_stays_bounded():
     bound = counts.sum() / 11
     for key, est in reduced.items():
         assert 0 <= counts[key] - est <= bound
+
+
+def test_pairs_of_large_baskets_come_once_whatever_the_block(spark):
+    baskets = {("a", 1): range(30), ("a", 2): range(5), ("b", 1): range(20, 41), ("c", 1): range(1)}
+    rows = [(user, day, f"P{k:02d}") for (user, day), products in baskets.items() for k in products]
+    expected = sorted((user, f"P{i:02d}", f"P{j:02d}") for (user, _), p in baskets.items() for i, j in itertools.combinations(p, 2))
+    table = spark.createDataFrame(rows, "user_id string, date int, product_id string")
+    for block in (1, 4, 1000):
+        assert sorted(map(tuple, coview._pairs_in(table, block).collect())) == expected
