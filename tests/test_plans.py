@@ -30,6 +30,11 @@ def test_hot_paths_stay_in_the_jvm(spark, sf001):
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
+def test_daily_metrics_parse_each_time_once(spark, sf001):
+    plan = _plan(activity.daily_store_metrics(prepare.parse_events(read_event_log(spark, sf001))))
+    assert plan.split("== Initial Plan ==")[0].count("RLIKE") == 1
+
+
 def test_top_n_per_location_is_cut_before_the_shuffle(spark, sf001):
     plan = _plan(activity.top_viewed_by_location(prepare.clean_events(read_event_log(spark, sf001))))
     assert "WindowGroupLimit" in plan
