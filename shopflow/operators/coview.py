co_viewed_product_pairs shuffles less: baskets built once, heavy users probed per product

Symptom: co_viewed_product_pairs wrote 169 MB and read 213 MB of shuffle for 0.06 GB of input.
Evidence: The baskets were built from two scans, their sizes were counted again for every use, the pair counts were read twice, and probing the few heavy users made a row for each of their days (4.5 of 16.6 million shuffled rows).
Fix: Baskets and pair counts are stored once, each row carries its basket's size, the heavy users are found once, and a heavy user is probed with one row per product holding its days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 650 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4381 -> 2731 s, shuffle 12.69 -> 8.23 GB, spill 3.70 -> 2.38 GB, read 2.42 -> 2.38 GB, longest task 52 -> 53 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1911 -> 810 s, shuffle 5.15 -> 1.86 GB, spill 0.09 -> 0.00 GB, read 0.39 -> 0.45 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 1040 -> 403 MB.

@@ -14,13 +14,14 @@ add.  The result is exact and no heavy basket is ever expanded into pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import utc_date
 from shopflow.operators.graph import connected_components
 from shopflow.operators.prepare import PARSED_EVENTS_SQL
 from shopflow.schema import VIEW
+from shopflow.workspace import stored
 
 MIN_USERS = 3
 # Baskets with more distinct products than this are probed, not expanded.
@@ -43,19 +44,25 @@ def view_baskets(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_sizes(baskets: DataFrame) -> DataFrame:
+    """The baskets' rows with ``size``, the number of products in their basket."""
+    return baskets.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("user_id", "date")))
+
+
 def _pairs_in(baskets: DataFrame, block: int = BLOCK) -> DataFrame:
     """(user_id, product_a, product_b) for pairs inside the given baskets.
 
     The products of a large basket are dealt to blocks of about ``block`` products, and each two
     blocks meet in a task of their own, so that the pairs of one basket are spread as well."""
     key = ["user_id", "date"]
-    sizes = baskets.groupBy(*key).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > block)
-    dealt = baskets.join(sizes, key, "left").withColumn("blocks", F.coalesce(F.ceil(F.col("size") / block), F.lit(1)))
+    sized = baskets if "size" in baskets.columns else _with_sizes(baskets)
+    dealt = sized.withColumn("blocks", F.ceil(F.col("size") / block))
     own, every = F.pmod(F.xxhash64("product_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     a = dealt.select(*key, F.col("product_id").alias("product_a"), own.alias("block_a"), every.alias("block_b"))
     b = dealt.select(*key, F.col("product_id").alias("product_b"), own.alias("block_b"), every.alias("block_a"))
     return (
-        a.join(b, [*key, "block_a", "block_b"])
+        # A broadcast would leave all pairs of a basket to the task that reads it.
+        a.join(b.hint("merge"), [*key, "block_a", "block_b"])
         .where(F.col("product_a") < F.col("product_b"))
         .select("user_id", "product_a", "product_b")
     )
@@ -66,7 +73,7 @@ def co_viewed_product_pairs(
 ) -> DataFrame:
     """Pairs (product_a < product_b) viewed by at least ``min_users`` distinct
     users on a same day, with that number of users."""
-    baskets = view_baskets(events)
+    baskets = stored(view_baskets(events), "co_viewed")
     # A product viewed by fewer than min_users users cannot be in any pair.
     popular = (
         baskets.groupBy("product_id")
@@ -74,45 +81,35 @@ def co_viewed_product_pairs(
         .where(F.col("viewers") >= min_users)
         .select("product_id")
     )
-    # Written once to the checkpoint folder: the cut-off and the pair
-    # enumeration both read it instead of recomputing the baskets.
-    kept = baskets.join(popular, "product_id").checkpoint()
-    largest = (
-        kept.groupBy("user_id", "date")
-        .agg(F.count(F.lit(1)).alias("size"))
-        .groupBy("user_id")
-        .agg(F.max("size").alias("largest"))
-    )
-    # The min_users-th largest per-user basket (0 when fewer users exist).
-    ranked = largest.orderBy(F.desc("largest")).limit(min_users)
-    mth = ranked.agg(F.when(F.count(F.lit(1)) == min_users, F.min("largest")).otherwise(0)).scalar()
-    cutoff = F.greatest(F.lit(heavy_basket), mth)
-    # fewer than min_users rows by construction: safe to broadcast
-    heavy_ids = F.broadcast(largest.where(F.col("largest") > cutoff).select("user_id"))
-    heavy_count = heavy_ids.agg(F.count(F.lit(1))).scalar()
-
-    def count_users(triples: DataFrame, name: str) -> DataFrame:
-        return triples.distinct().groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias(name))
-
-    light = kept.join(heavy_ids, "user_id", "left_anti")
-    heavy = kept.join(heavy_ids, "user_id", "left_semi")
-    light_counts = count_users(_pairs_in(light), "light_users")
-    candidates = light_counts.where(F.col("light_users") >= F.greatest(F.lit(1), F.lit(min_users) - heavy_count))
+    # Stored with the basket sizes: the cut-off and the pair enumeration both need them.
+    kept = stored(_with_sizes(baskets.join(popular, "product_id")), "co_viewed")
+    largest = kept.groupBy("user_id").agg(F.max("size").alias("largest"))
+    top = largest.orderBy(F.desc("largest")).limit(min_users).collect()
+    # The min_users-th largest per-user basket counts if there are so many users.
+    cutoff = max([heavy_basket, *[r.largest for r in top[min_users - 1 :]]])
+    heavy_ids = [r.user_id for r in top if r.largest > cutoff]
+
+    light = kept.where(~F.col("user_id").isin(heavy_ids))
+    light_counts = _pairs_in(light).distinct().groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("users"))
+    candidates = light_counts.where(F.col("users") >= max(1, min_users - len(heavy_ids)))
+    if not heavy_ids:
+        return candidates
+
+    # Stored, as the heavy users are probed for the candidates and then added to them.
+    candidates = stored(candidates, "co_viewed")
+    heavy = kept.where(F.col("user_id").isin(heavy_ids)).groupBy("user_id", "product_id").agg(F.collect_list("date").alias("days"))
     with_a = candidates.select("product_a", "product_b").join(
-        heavy.select("user_id", "date", F.col("product_id").alias("product_a")), "product_a"
+        heavy.select("user_id", F.col("product_id").alias("product_a"), F.col("days").alias("days_a")), "product_a"
+    )
+    heavy_counts = (
+        with_a.join(heavy.withColumnRenamed("product_id", "product_b"), ["user_id", "product_b"])
+        .where(F.arrays_overlap("days_a", "days"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("heavy_users"))
     )
-    heavy_triples = with_a.join(
-        heavy.select("user_id", "date", F.col("product_id").alias("product_b")),
-        ["user_id", "date", "product_b"],
-    ).select("user_id", "product_a", "product_b")
-    heavy_counts = count_users(heavy_triples, "heavy_users")
     return (
         candidates.join(heavy_counts, ["product_a", "product_b"], "left")
-        .select(
-            "product_a",
-            "product_b",
-            (F.col("light_users") + F.coalesce("heavy_users", F.lit(0))).alias("users"),
-        )
+        .select("product_a", "product_b", (F.col("users") + F.coalesce("heavy_users", F.lit(0))).alias("users"))
         .where(F.col("users") >= min_users)
     )
 

@@ -117,6 +117,35 @@ def test_co_viewed_pairs_light_and_heavy_paths(spark, crawlers):
         assert {(r.product_a, r.product_b): r.users for r in got.collect()} == expected
 
 
+@pytest.mark.parametrize("min_users", [1, 2, 4])
+def test_co_viewed_pairs_with_gaps_and_copies(spark, min_users):
+    # missing fields, unreadable times and repeated rows; one user views everything every day
+    rows = _random_events(300, ["U1", "U2", "U3", "", None], ["P1", "P2", "P3", "", None], seed=6)
+    rows = [("x", "junk", *r[2:]) if i % 9 == 0 else r for i, r in enumerate(rows)] + rows[:100]
+    rows += [("c", (BASE + dt.timedelta(days=d)).isoformat(), "C", "view", p, None, None) for d in range(3) for p in ("P1", "P2", "P3", "P4", "P5")]
+    valid = [r for r in rows if r[2] is not None and r[4] is not None]
+    marked = [(*r[:2], f"u{r[2]}", r[3], f"p{r[4]}", *r[5:]) for r in valid]  # the plain version leaves out empty texts
+    expected = {(a[1:], b[1:]): n for (a, b), n in _pairs_brute(marked, min_users).items()}
+    parsed = prepare.parse_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+    got = coview.co_viewed_product_pairs(parsed, min_users=min_users, heavy_basket=3)
+    assert {(r.product_a, r.product_b): r.users for r in got.collect()} == expected and expected
+    assert coview.co_viewed_product_pairs(parsed.limit(0), min_users=min_users).count() == 0
+
+
+def test_co_viewed_pairs_read_their_events_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(user):
+        read.add(1)
+        return user
+
+    rows = [(str(i), "2025-09-01T10:00:00", f"U{i % 4}", "view", f"P{i % 3}", None, None) for i in range(24)]
+    parsed = prepare.parse_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+    events = parsed.withColumn("user_id", F.udf(counted, "string").asNondeterministic()("user_id"))
+    assert {tuple(r) for r in coview.co_viewed_product_pairs(events).collect()} == {("P0", "P1", 4), ("P0", "P2", 4), ("P1", "P2", 4)}
+    assert read.value == len(rows)
+
+
 def test_clusters_are_components(spark):
     edges = spark.createDataFrame(
         [("b", "c"), ("c", "d"), ("x", "y"), ("a", "b"), ("y", "z")], "src string, dst string"
