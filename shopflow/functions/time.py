topics_to_reports reads its archive twice instead of four times

Symptom: topics_to_reports read the JSON-lines archive once for every report, and kept all message payloads in memory while writing the archive.
Evidence: Four scans of the archive in one run, and 2,799,529 rows read for 0.04 GB of messages with 595,080 rows.
Fix: Grouping sets count the archive's events once for users per type, top products and hourly trend, whose operators then read these counts; the summary keeps its own scan. A batch keeps a payload only where the message is set aside.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 625 -> 546 s, shuffle 0.24 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 3.47 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2925 -> 2009 s, shuffle 1.49 -> 1.62 GB, spill 0.14 -> 0.00 GB, read 38.81 -> 20.81 GB, longest task 54 -> 39 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 584 -> 649 s, shuffle 0.24 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 3.47 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -50,6 +50,12 @@ def utc_hour(ts: Column | str) -> Column:
     return (F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
+def utc_hour_start(ts: Column | str) -> Column:
+    """The instant at which a timestamp's UTC hour began."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """end - start in seconds, keeping microseconds."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS_PER_SECOND))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import utc_date, utc_hour
@@ -18,12 +18,19 @@ def _ranked_within(df: DataFrame, group: str, metric: str, key: str, n: int) ->
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def top_viewed_by_location(events: DataFrame, n: int = 1) -> DataFrame:
-    """Most viewed products of each location, with their rank (cleaned events)."""
+def _number_of_events(per_row: str | None) -> Column:
+    """How many events a group has: its rows, or the sum of the column ``per_row``
+    where the rows stand for several events each."""
+    return F.sum(per_row) if per_row else F.count(F.lit(1))
+
+
+def top_viewed_by_location(events: DataFrame, n: int = 1, per_row: str | None = None) -> DataFrame:
+    """Most viewed products of each location, with their rank (cleaned events).  ``per_row``
+    names the column that says how many events a row stands for, if not one."""
     counts = (
         events.where(F.col("event_type") == VIEW)
         .groupBy("location", "product_id")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(_number_of_events(per_row).alias("count"))
     )
     return _ranked_within(counts, "location", "count", "product_id", n).select(
         "location", "product_id", "count", "rank"
@@ -52,11 +59,12 @@ def purchases_by_location(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_trend(events: DataFrame) -> DataFrame:
-    """Events per UTC hour of day and type, pooled over dates (parsed events)."""
+def hourly_trend(events: DataFrame, per_row: str | None = None) -> DataFrame:
+    """Events per UTC hour of day and type, pooled over dates (parsed events).  ``per_row``
+    names the column that says how many events a row stands for, if not one."""
     return (
         events.groupBy(utc_hour("timestamp").alias("hour"), "event_type")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(_number_of_events(per_row).alias("count"))
         .orderBy("hour", "event_type")
     )
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.time import utc_hour_start
 from shopflow.operators.activity import event_summary, hourly_trend, top_viewed_by_location
 from shopflow.operators.funnel import funnel_users
 from shopflow.operators.prepare import clean_events, parse_events
@@ -69,12 +70,23 @@ def _conversion_of(level: DataFrame, key: str, base: str = "view_count") -> Data
 def store_reports(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Distinct users per event type and each location's most viewed product, each as
     one CSV; events per hour of day and type; and the summary by product, location
-    and device."""
-    events = parse_events(raw)
+    and device.
+
+    The summary reads the archive once.  The other reports share a second scan: grouping
+    sets count its events per user, per location and product, and per hour, each by type."""
+    # Only views count per location and product, so that other events make no groups there.
+    viewed = {c: F.when(F.col("event_type") == VIEW, F.col(c)) for c in ("location", "product_id")}
+    events = parse_events(raw).withColumns(viewed | {"timestamp": utc_hour_start("timestamp")})
+    keys = ["event_type", "user_id", "location", "product_id", "timestamp"]
+    sets = [["event_type", "user_id"], ["event_type", "location", "product_id"], ["event_type", "timestamp"]]
+    levels = events.groupingSets(sets, *keys).agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("events"))
+    levels.write.mode("overwrite").partitionBy("level").parquet(f"{out_dir}/levels")
+    stored = spark.read.schema(levels.schema).parquet(f"{out_dir}/levels")
+    # grouping_id bits (event_type, user_id, location, product_id, timestamp)
     parts = {
-        "funnel": funnel_users(events),
-        "top_products": top_viewed_by_location(events),
-        "hourly_trend": hourly_trend(events),
+        "funnel": funnel_users(stored.where("level = 7")),
+        "top_products": top_viewed_by_location(stored.where("level = 9"), per_row="events"),
+        "hourly_trend": hourly_trend(stored.where("level = 14"), per_row="events"),
     }
     for name, part in parts.items():
         write_report(part, f"{out_dir}/{name}")

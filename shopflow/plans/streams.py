@@ -191,7 +191,9 @@ def ingest(
     it had written, so no message is lost or counted twice."""
 
     def write(batch: DataFrame, number: int) -> None:
-        flagged = flagged_messages(batch).persist()
+        # Only messages that are set aside need their payload any more.
+        payload = F.when(F.col("reason").isNotNull(), F.col("value"))
+        flagged = flagged_messages(batch).withColumn("value", payload).persist()
         events = _archive_batch(flagged, number, out_dir)
         if snapshots:
             _count_batch(events, number, out_dir)
